@@ -1,0 +1,155 @@
+"""Streaming consumers of order-event messages.
+
+*State consumer* (:func:`start_state_consumer`): one query that quarantines
+rejected messages, archives each event id once and upserts the order-state
+table. De-duplication across batches uses Spark's state store: messages are
+grouped by event id in an update-mode aggregate that keeps the lowest-
+``received_seq`` copy, so no batch scans the archive. A group is new in a
+batch when every copy seen so far arrived in that batch, which the aggregate
+tells from the batch timestamp (``current_timestamp()`` is fixed per
+micro-batch and restored on a retry). Rejected messages are grouped by their
+arrival number, so each one is quarantined exactly once.
+
+*Timeline consumer* (:func:`start_timeline_consumers`): its own checkpoints.
+A stateless query appends every accepted message to the live feed, with
+redeliveries, and quarantines rejects; a second query folds each new event
+once into the timelines.
+
+Both write each micro-batch into folders named by the batch id, so a retried
+batch overwrites its own output and the sinks stay exactly-once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlane.operators.validate import check_messages, decode_payload
+from orderlane.streaming.state_tables import OrderStateTable, TimelineTable, batch_tag
+
+ACCEPTED_FIELDS = ("received_seq", "event_id", "event_time", "event_type", "order_id", "payload_json")
+
+
+def _first_copies_stream(stream: DataFrame, keep_rejected: bool) -> DataFrame:
+    """Update-mode aggregate: per event id (or per rejected message), the first copy and when it was seen."""
+    checked = check_messages(stream)
+    accepted = F.col("reject_reason").isNull()
+    key = F.when(accepted, F.struct(F.lit(0).alias("k"), F.col("event_id").alias("id"))).otherwise(
+        F.struct(F.lit(1).alias("k"), F.col("received_seq").cast("string").alias("id"))
+    )
+    if not keep_rejected:
+        checked = checked.filter(accepted)
+    row = F.struct(
+        F.col("received_seq"), F.col("received_at"), F.col("event_id"), F.col("event_time"),
+        F.col("event_time_ts"), F.col("event_type"), F.col("order_id"), F.col("payload_json"),
+        F.col("reject_reason"),
+    )
+    stamped = checked.withColumn("__seen_at", F.current_timestamp())
+    return stamped.groupBy(key.alias("key")).agg(
+        F.min_by(row, F.col("received_seq")).alias("first"),
+        F.min("__seen_at").alias("first_seen"),
+        F.max("__seen_at").alias("last_seen"),
+    )
+
+
+def _new_in_batch(batch: DataFrame) -> DataFrame:
+    return batch.filter(F.col("first_seen") == F.col("last_seen")).select("first.*")
+
+
+def start_state_consumer(stream: DataFrame, folder: str, checkpoint: str, on_commit=None,
+                         available_now: bool = True, processing_time: str | None = None):
+    """Start the state consumer; returns the streaming query.
+
+    Writes ``quarantine/``, and the state table (with its archive) under
+    ``state/``. ``on_commit(state_table, batch_id)`` runs after each batch's
+    state is committed, e.g. to refresh reports.
+    """
+    spark = stream.sparkSession
+    table = OrderStateTable(spark, f"{folder}/state")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tag = batch_tag(batch_id)
+        new = _new_in_batch(batch)
+        staged = f"{folder}/staging/part={tag}"
+        new.write.mode("overwrite").parquet(staged)
+        rows = spark.read.parquet(staged)
+        rows.filter(F.col("reject_reason").isNotNull()).drop("event_time_ts").write.mode("overwrite") \
+            .parquet(f"{folder}/quarantine/part={tag}")
+        events = rows.filter(F.col("reject_reason").isNull()).select(
+            "received_seq", "event_id", F.col("event_time_ts").alias("event_time"), "event_type", "order_id",
+            "payload_json",
+        )
+        table.apply(events, tag, dedup_against_archive=False)
+        if on_commit is not None:
+            on_commit(table, batch_id)
+
+    writer = (
+        _first_copies_stream(stream, keep_rejected=True)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(handle)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def start_timeline_consumers(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
+    """Start the feed writer and the timeline folder; returns both queries."""
+    spark = stream.sparkSession
+    timelines = TimelineTable(spark, f"{folder}/timeline")
+
+    def feed(batch: DataFrame, batch_id: int) -> None:
+        tag = batch_tag(batch_id)
+        checked = check_messages(batch)
+        checked.filter(F.col("reject_reason").isNotNull()).drop("event_time_ts").write.mode("overwrite") \
+            .parquet(f"{folder}/quarantine/part={tag}")
+        checked.filter(F.col("reject_reason").isNull()).select(
+            "received_seq", "event_id", F.col("event_time_ts").alias("event_time"), "event_type", "order_id",
+            "payload_json", F.current_timestamp().alias("consumed_at"),
+        ).write.mode("overwrite").parquet(f"{folder}/feed/part={tag}")
+
+    def fold_timeline(batch: DataFrame, batch_id: int) -> None:
+        tag = batch_tag(batch_id)
+        new = _new_in_batch(batch).select(
+            "received_seq", "event_id", F.col("event_time_ts").alias("event_time"), "event_type", "order_id",
+            "payload_json",
+        )
+        timelines.apply(new, tag)
+
+    def trig(w):
+        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+
+    q_feed = trig(stream.writeStream.option("checkpointLocation", f"{checkpoint}/feed").foreachBatch(feed)).start()
+    q_time = trig(
+        _first_copies_stream(stream, keep_rejected=False)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", f"{checkpoint}/timeline")
+        .foreachBatch(fold_timeline)
+    ).start()
+    return q_feed, q_time
+
+
+def start_inbox(stream: DataFrame, folder: str, checkpoint: str, consumer: str, available_now: bool = True):
+    """One consumer's inbox: every accepted message it receives, redeliveries included."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        checked = check_messages(batch).filter(F.col("reject_reason").isNull())
+        checked.select("received_seq", "event_id", F.lit(consumer).alias("consumer"),
+                       F.lit(batch_id).cast("bigint").alias("batch_id")) \
+            .write.mode("overwrite").parquet(f"{folder}/{consumer}/part={batch_tag(batch_id)}")
+
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
+
+
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/feed").drop("part")
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/quarantine").drop("part")
+
+
+def decoded(events: DataFrame) -> DataFrame:
+    return decode_payload(events)

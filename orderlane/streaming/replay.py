@@ -1,0 +1,52 @@
+"""Replaying stored messages as a stream, and reading that stream in bounded batches.
+
+The replay publishes the stored messages into a landing folder in arrival
+order, one file of at most ``rows_per_file`` rows per step, the way a broker
+would hand them over. Each step is committed before the next one starts, so
+a file source that takes the oldest files first sees them in arrival order.
+A Kafka topic takes the landing folder's place in production; the consumers
+only need a streaming DataFrame with the message schema.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlane.operators.ordering import attach_positions
+from orderlane.schemas import MESSAGE_SCHEMA
+
+
+def plan_replay(messages: DataFrame, staging: str, rows_per_file: int) -> int:
+    """Number the messages by arrival and stage them in chunks; returns the chunk count."""
+    if rows_per_file <= 0:
+        raise ValueError("rows_per_file must be positive")
+    ranked = attach_positions(messages, [F.col("received_seq")], "__pos")
+    chunked = ranked.withColumn("chunk", F.floor((F.col("__pos") - 1) / rows_per_file).cast("int")).drop("__pos")
+    chunked.write.mode("overwrite").partitionBy("chunk").parquet(staging)
+    top = messages.sparkSession.read.parquet(staging).agg(F.max("chunk")).first()[0]
+    return 0 if top is None else top + 1
+
+
+def publish_chunks(spark: SparkSession, staging: str, landing: str, first: int, stop: int) -> None:
+    """Append chunks ``first`` .. ``stop - 1`` to the landing folder, one file and one commit each."""
+    cols = [f.name for f in MESSAGE_SCHEMA.fields]
+    for chunk in range(first, stop):
+        part = spark.read.parquet(f"{staging}/chunk={chunk}").select(*cols).orderBy("received_seq")
+        part.coalesce(1).write.mode("append").parquet(landing)
+
+
+def message_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """The landed messages as a streaming DataFrame with the declared schema, in bounded batches."""
+    return (
+        spark.readStream.schema(MESSAGE_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(landing)
+    )
+
+
+def drain(query) -> None:
+    """Wait for a query started with ``availableNow`` and surface its failure, if any."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()

@@ -1,0 +1,171 @@
+"""Order-state and timeline tables kept up to date batch by batch on plain Parquet.
+
+Parquet files cannot be updated in place, so each applied batch adds a
+*delta*: the fold of that batch's new events into fragments (see
+``operators.fold``). The current state is the fold of all deltas, and because
+the fold is associative, commutative and idempotent, re-applying a batch
+after a failure, or reading a half-retried one, cannot change the result.
+Compaction folds the deltas into a base and records which deltas it covers,
+so reads stay proportional to the live state rather than to the history.
+
+Layout under the table folder::
+
+    deltas/part=<tag>/      folded fragments of one applied batch
+    archive/part=<tag>/     the events it applied, one row per event id
+    base/part=<tag>/        a compacted fold of all deltas it lists
+    base_manifest/          (base tag, covered delta tag) pairs
+
+Every write goes through Spark's commit protocol, so readers see whole
+delta folders or none.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from orderlane.operators.fold import FRAGMENT_COLUMNS, fold, state_columns, to_fragments
+from orderlane.operators.state import timeline_entries, timelines_from_entries
+from orderlane.operators.validate import decode_payload
+
+ARCHIVE_COLUMNS = ("event_id", "received_seq", "event_time", "event_type", "order_id", "payload_json")
+
+
+def batch_tag(batch_id: int) -> str:
+    """Tag of a streaming micro-batch: retries of the same batch overwrite the same folders."""
+    return f"b{batch_id:012d}"
+
+
+def merge_tag() -> str:
+    """Tag of an ad-hoc merge: time-ordered and unique."""
+    return f"m{int(time.time() * 1000):015d}{uuid.uuid4().hex[:8]}"
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+class OrderStateTable:
+    """Current order state keyed by ``order_id``, maintained from accepted events."""
+
+    def __init__(self, spark: SparkSession, path: str, corrected: bool = False):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.corrected = corrected
+
+    # -- writing -----------------------------------------------------------
+    def apply(self, events: DataFrame, tag: str, dedup_against_archive: bool = True) -> None:
+        """Apply accepted events (one row per event id, decoded or not).
+
+        With ``dedup_against_archive`` events whose id is already archived are
+        skipped, so merging the same messages twice changes nothing; a
+        streaming consumer that de-duplicates in its state store passes False.
+        The delta is written before the archive: a failure in between leaves a
+        delta whose re-application is harmless, never archived events whose
+        delta is missing.
+        """
+        if "customer_id" not in events.columns:
+            events = decode_payload(events)
+        if dedup_against_archive:
+            seen = self.archive()
+            if seen is not None:
+                events = events.join(seen.select("event_id"), "event_id", "left_anti")
+        staged = f"{self.path}/staging/part={tag}"
+        events.select(*ARCHIVE_COLUMNS, *[c for c in events.columns if c not in ARCHIVE_COLUMNS]) \
+            .write.mode("overwrite").parquet(staged)
+        applied = self.spark.read.parquet(staged)
+        delta = fold(to_fragments(applied, F.col("received_seq")))
+        delta.write.mode("overwrite").parquet(f"{self.path}/deltas/part={tag}")
+        applied.select(*ARCHIVE_COLUMNS).withColumn("consumed_at", F.current_timestamp()) \
+            .write.mode("overwrite").parquet(f"{self.path}/archive/part={tag}")
+
+    def compact(self) -> str | None:
+        """Fold everything applied so far into a new base; returns its tag."""
+        frags, covered = self._live_fragments()
+        if frags is None:
+            return None
+        tag = merge_tag()
+        fold(frags).write.mode("overwrite").parquet(f"{self.path}/base/part={tag}")
+        manifest = self.spark.createDataFrame([(tag, t) for t in covered], "base string, delta string")
+        manifest.write.mode("append").parquet(f"{self.path}/base_manifest")
+        return tag
+
+    # -- reading -----------------------------------------------------------
+    def archive(self) -> DataFrame | None:
+        return _read_or_none(self.spark, f"{self.path}/archive")
+
+    def _live_fragments(self) -> tuple[DataFrame | None, list[str]]:
+        deltas = _read_or_none(self.spark, f"{self.path}/deltas")
+        if deltas is None:
+            return None, []
+        manifest = _read_or_none(self.spark, f"{self.path}/base_manifest")
+        tags = [r[0] for r in deltas.select("part").distinct().collect()]
+        if manifest is None:
+            return deltas.select(*FRAGMENT_COLUMNS), tags
+        latest = manifest.agg(F.max("base")).first()[0]
+        covered = {r[0] for r in manifest.filter(F.col("base") == latest).select("delta").collect()}
+        base = self.spark.read.parquet(f"{self.path}/base/part={latest}").select(*FRAGMENT_COLUMNS)
+        rest = deltas.filter(~F.col("part").isin(sorted(covered))).select(*FRAGMENT_COLUMNS)
+        return base.unionByName(rest), tags
+
+    def fragments(self) -> DataFrame | None:
+        frags, _ = self._live_fragments()
+        return frags
+
+    def current(self) -> DataFrame:
+        """One row per order with the order-state columns (empty before the first batch)."""
+        frags = self.fragments()
+        if frags is None:
+            return self._empty()
+        return state_columns(fold(frags), corrected=self.corrected)
+
+    def _empty(self) -> DataFrame:
+        from orderlane.operators.fold import state_columns as sc
+        from orderlane.schemas import EVENT_LOG_SCHEMA
+
+        empty = self.spark.createDataFrame([], EVENT_LOG_SCHEMA).withColumn("received_seq", F.lit(None).cast("bigint"))
+        return sc(fold(to_fragments(decode_payload(empty), F.col("received_seq"))), corrected=self.corrected)
+
+
+class TimelineTable:
+    """Per-order timelines maintained from accepted, de-duplicated events."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def apply(self, events: DataFrame, tag: str) -> None:
+        timeline_entries(events).write.mode("overwrite").parquet(f"{self.path}/entries/part={tag}")
+
+    def entries(self) -> DataFrame | None:
+        df = _read_or_none(self.spark, f"{self.path}/entries")
+        return None if df is None else df.select("order_id", "event")
+
+    def current(self) -> DataFrame:
+        entries = self.entries()
+        if entries is None:
+            from orderlane.schemas import TIMELINE_EVENT
+
+            empty = self.spark.createDataFrame([], f"order_id string, event {TIMELINE_EVENT.simpleString()}")
+            return timelines_from_entries(empty)
+        return timelines_from_entries(entries)
+
+
+def merge_messages(table: OrderStateTable, messages: DataFrame, tag: str | None = None) -> str:
+    """Upsert received messages into ``table``: accept, de-duplicate, then apply.
+
+    Event ids already in the table's archive are skipped, so merging the same
+    messages again leaves the table unchanged.
+    """
+    from orderlane.operators.validate import accepted_messages, first_copies
+
+    tag = tag or merge_tag()
+    table.apply(first_copies(decode_payload(accepted_messages(messages))), tag, dedup_against_archive=True)
+    return tag
