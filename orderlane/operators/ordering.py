@@ -42,7 +42,10 @@ def attach_positions(df: DataFrame, order_by: list[Column], name: str = "positio
     with an explicit flag column. The job checkpoints the ranged data to the
     session's checkpoint folder.
     """
+    from orderlane.sources.tables import checkpoint_root
+
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key, mid, part, offset = "__sort_key", "__row_id", "__part", "__offset"
     ranged = (

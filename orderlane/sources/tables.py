@@ -37,15 +37,28 @@ def read_export_tables(spark: SparkSession, folder: str, names=EXPORT_TABLES) ->
     return {name: read_table(spark, folder, name, EXPORT_SCHEMAS[name]) for name in names}
 
 
-def work_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for a job's outputs under the cluster's shared checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which on a cluster names shared storage.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder), which on a cluster names shared storage that every executor sees.
+    It is read from the context or from ``spark.checkpoint.dir``. Only a
+    local-mode session without one gets a fresh folder of its own; a cluster
+    session without one is an error, because a machine-local folder is not
+    visible to the executors.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    return f"{base.rstrip('/')}/orderlane/{job}-{uuid.uuid4().hex[:12]}"
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderlane-checkpoints-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+
+
+def work_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for a job's outputs under the session's checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/orderlane/{job}-{uuid.uuid4().hex[:12]}"
