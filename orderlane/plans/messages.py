@@ -140,9 +140,13 @@ def order_lookup(spark: SparkSession, folder: str, ids=W.DEFAULT_LOOKUP_IDS) ->
 
 
 def order_tracking(spark: SparkSession, folder: str, ids=W.DEFAULT_LOOKUP_IDS) -> DataFrame:
-    """State and timeline of the requested orders; both sides are filtered before they are built."""
-    wanted = W.requested_ids(ids)
-    messages = _messages(spark, folder).filter(F.col("order_id").isin(wanted))
+    """State and timeline of the requested orders.
+
+    The id filter is pushed below both per-order aggregates, so only the
+    requested orders are folded and collected; de-duplication by event id
+    still sees every copy, because a redelivery may name another order.
+    """
+    messages = _messages(spark, folder)
     return W.order_tracking(S.order_state(messages), S.order_timeline(messages), ids)
 
 
@@ -166,3 +170,15 @@ def top_sellers(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 def display_labels(spark: SparkSession, folder: str) -> DataFrame:
     messages = _messages(spark, folder)
     return W.display_labels(messages, S.order_state(messages))
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlane.operators.monitoring import reject_summary as summary
+
+    return summary(_messages(spark, folder))
+
+
+def arrival_health(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlane.operators.monitoring import arrival_health as health
+
+    return health(_messages(spark, folder))

@@ -20,17 +20,24 @@ from orderlane.streaming.refresh import DEFAULT_INTERVAL_SECONDS, ReportRefreshe
 from orderlane.streaming.replay import drain, message_stream, plan_replay, publish_chunks
 from orderlane.streaming.state_tables import OrderStateTable, merge_messages
 
-DEFAULT_ROWS_PER_FILE = 1000
+DEFAULT_ROWS_PER_FILE = None
+DEFAULT_FILES = 8
 
 
 class Replay:
-    """Stored messages staged for replay; ``land(fraction)`` publishes up to that share of them."""
+    """Stored messages staged for replay; ``land(fraction)`` publishes up to that share of them.
 
-    def __init__(self, spark: SparkSession, folder: str, job: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE):
+    Without ``rows_per_file`` the messages are split into about eight files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, job: str, rows_per_file: int | None = DEFAULT_ROWS_PER_FILE):
         self.spark = spark
         self.work = work_folder(spark, job)
         self.landing = f"{self.work}/landing"
-        self.chunks = plan_replay(read_event_messages(spark, folder), f"{self.work}/replay", rows_per_file)
+        messages = read_event_messages(spark, folder)
+        if rows_per_file is None:
+            rows_per_file = max(1, -(-messages.count() // DEFAULT_FILES))
+        self.chunks = plan_replay(messages, f"{self.work}/replay", rows_per_file)
         self.landed = 0
 
     def land(self, fraction: float = 1.0) -> None:
@@ -51,7 +58,7 @@ def _in_two_runs(replay: Replay, run) -> None:
     run()
 
 
-def stream_event_log(spark: SparkSession, folder: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> DataFrame:
+def stream_event_log(spark: SparkSession, folder: str, rows_per_file: int | None = DEFAULT_ROWS_PER_FILE) -> DataFrame:
     """Every message exactly once with the number of the micro-batch that delivered it."""
     replay = Replay(spark, folder, "stream-event-log", rows_per_file)
     out = f"{replay.work}/delivered"
@@ -107,7 +114,8 @@ def fan_out_events(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, folder, "fan-out")
     inbox = f"{replay.work}/inbox"
     replay.land(0.5)
-    drain(ingest.start_inbox(replay.stream(), inbox, f"{replay.work}/checkpoint/timeline", "timeline"))
+    if replay.landed:
+        drain(ingest.start_inbox(replay.stream(), inbox, f"{replay.work}/checkpoint/timeline", "timeline"))
     replay.land(1.0)
     drain(ingest.start_inbox(replay.stream(), inbox, f"{replay.work}/checkpoint/state", "state"))
     drain(ingest.start_inbox(replay.stream(), inbox, f"{replay.work}/checkpoint/timeline", "timeline"))
