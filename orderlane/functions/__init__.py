@@ -1,7 +1,7 @@
 """Column expressions shared by the operators. All are built-in Spark
 expressions, so they stay inside whole-stage code generation."""
 
-from orderlane.functions.labels import display_label
+from orderlane.functions.labels import display_average, display_count, display_label
 from orderlane.functions.payload import (
     PAYLOAD_TEXT_SCHEMA,
     decoded_payload_columns,
@@ -16,6 +16,8 @@ from orderlane.functions.times import is_valid_time_text, parse_time
 __all__ = [
     "PAYLOAD_TEXT_SCHEMA",
     "decoded_payload_columns",
+    "display_average",
+    "display_count",
     "display_label",
     "event_status",
     "is_single_json_object",

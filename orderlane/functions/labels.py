@@ -20,3 +20,15 @@ def display_label(value: Column | str) -> Column:
         " ",
     )
     return F.when(value.isNull() | (value == ""), F.lit("")).otherwise(label)
+
+
+def display_average(value: Column | str) -> Column:
+    """An average as the dashboard shows it: one decimal place."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.round(value, 1)
+
+
+def display_count(value: Column | str) -> Column:
+    """A count as the dashboard shows it: a missing count is 0."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(value, F.lit(0))

@@ -32,8 +32,10 @@ def arrival_health(messages: DataFrame) -> DataFrame:
         "received_seq", "event_id", "reject_reason", F.to_date("received_at").alias("arrival_date")
     )
     accepted = F.col("reject_reason").isNull()
-    copy_no = F.when(accepted, F.row_number().over(
-        Window.partitionBy(F.when(accepted, F.col("event_id"))).orderBy("received_seq")))
+    # Rejected rows get a key of their own, so they never pile up in one window partition.
+    key = F.when(accepted, F.concat(F.lit("e:"), F.col("event_id"))).otherwise(
+        F.concat(F.lit("r:"), F.col("received_seq").cast("string")))
+    copy_no = F.when(accepted, F.row_number().over(Window.partitionBy(key).orderBy("received_seq")))
     flagged = checked.withColumn("copy_no", copy_no)
     return flagged.groupBy("arrival_date").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -95,13 +95,17 @@ def first_copies(accepted: DataFrame) -> DataFrame:
     return accepted.withColumn("__copy", F.row_number().over(w)).filter(F.col("__copy") == 1).drop("__copy")
 
 
-def decode_payload(events: DataFrame, text_col: str = "payload_json", fields=DECODED_FIELDS) -> DataFrame:
+def decode_payload(events: DataFrame, text_col: str = "payload_json", fields=DECODED_FIELDS,
+                   checked: bool = False) -> DataFrame:
     """Add the typed payload columns parsed from ``text_col``.
 
-    Rows whose payload is not a single JSON object get NULL in every payload column.
+    Rows whose payload is not a single JSON object get NULL in every payload
+    column. ``checked=True`` says the rows already passed that check (accepted
+    messages), which saves a second pass over the text.
     """
-    ok = payload_ok(F.col(text_col))
-    parsed = F.when(ok, payload_struct(F.col(text_col)))
+    parsed = payload_struct(F.col(text_col))
+    if not checked:
+        parsed = F.when(payload_ok(F.col(text_col)), parsed)
     tmp = "__payload"
     return events.withColumn(tmp, parsed).select(
         "*", *decoded_payload_columns(F.col(tmp), fields)
@@ -133,4 +137,4 @@ def accepted_events(messages: DataFrame) -> DataFrame:
     Payloads are decoded before de-duplication, so the shuffle carries only the
     typed fields a fold needs instead of the payload text.
     """
-    return first_copies(decode_payload(accepted_messages(messages)))
+    return first_copies(decode_payload(accepted_messages(messages), checked=True))

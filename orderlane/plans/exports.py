@@ -20,43 +20,52 @@ def _tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame
 
 
 def surrogate_id_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The six readable-id maps of the export tables."""
     return I.surrogate_id_map(_tables(spark, folder, ("shop_orders", "buyers", "sellers", "products", "order_reviews")))
 
 
 def apply_id_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable order, customer and unique-customer ids for each exported order row."""
     t = _tables(spark, folder, ("shop_orders", "buyers"))
     maps = I.surrogate_id_map(t, ("order", "customer", "customer_unique"))
     return I.apply_id_maps(t["shop_orders"], t["buyers"], maps)
 
 
 def translate_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product with its English category, NULL when untranslated."""
     t = _tables(spark, folder, ("products", "category_names"))
     return E.translate_categories(t["products"], t["category_names"])
 
 
 def translate_categories_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product with its English category, falling back to the original name."""
     t = _tables(spark, folder, ("products", "category_names"))
     return E.translate_categories(t["products"], t["category_names"], corrected=True)
 
 
 def payment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, total paid, the distinct payment types and the largest instalment count."""
     return SM.payment_summary(_tables(spark, folder, ("order_payments",))["order_payments"])
 
 
 def item_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, first seller and product, earliest deadline, line count and totals."""
     return SM.item_summary(_tables(spark, folder, ("order_lines",))["order_lines"])
 
 
 def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per exported order with its summaries and dimensions."""
     return E.enrich_orders(_tables(spark, folder))
 
 
 def order_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The nineteen-field base payload of each enriched order row."""
     src = EV.SourceEvents(_tables(spark, folder))
     return E.order_payloads(src.payloaded)
 
 
 def lifecycle_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five milestone events per enriched order row."""
     ev = EV.SourceEvents(_tables(spark, folder)).order_events()
     return ev.filter(F.col("event_type").isin(*EV.LIFECYCLE_TYPES)).select(
         "order_id", "original_order_id", "event_type", "event_time",
@@ -65,6 +74,7 @@ def lifecycle_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def termination_events(spark: SparkSession, folder: str) -> DataFrame:
+    """A termination event for each order exported as canceled or unavailable."""
     ev = EV.SourceEvents(_tables(spark, folder)).order_events()
     return ev.filter(F.col("event_type") == EV.ORDER_TERMINATED).select(
         "order_id", "original_order_id", "event_time", "terminal_status"
@@ -72,6 +82,7 @@ def termination_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Created and answered events of every review row."""
     t = _tables(spark, folder, ("order_reviews", "shop_orders"))
     maps = I.surrogate_id_map(t, ("order", "review"))
     return EV.review_events(t["order_reviews"], maps).select(
@@ -80,6 +91,7 @@ def review_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Order, termination and review events together, duplicates kept."""
     src = EV.SourceEvents(_tables(spark, folder))
     return src.order_events().unionByName(src.review_events()).select(
         "event_type", "event_time", "order_id", "original_order_id", "original_review_id"
@@ -87,16 +99,19 @@ def union_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timestamped_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with a valid time and its stable id."""
     return EV.SourceEvents(_tables(spark, folder)).all_events().select(
         "event_id", "event_type", "event_time", "original_order_id", "original_review_id"
     )
 
 
 def master_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole event log in time order with its position."""
     return EV.master_event_stream(EV.SourceEvents(_tables(spark, folder)).all_events())
 
 
 def event_log_prefix(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
+    """The earliest ``n`` events of the log (0 means all)."""
     return EV.event_log_prefix(EV.SourceEvents(_tables(spark, folder)).all_events(), n)
 
 
@@ -107,6 +122,7 @@ def event_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event as one self-contained JSON message."""
     return EV.encode_events(EV.SourceEvents(_tables(spark, folder)).event_log())
 
 

@@ -25,22 +25,27 @@ def _state(spark: SparkSession, folder: str, corrected: bool = False) -> DataFra
 
 
 def reject_invalid_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message with the first reason it is refused (NULL when accepted)."""
     return V.reject_invalid_events(_messages(spark, folder))
 
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message with its parsed time, payload check and typed payload fields."""
     return V.decode_events(_messages(spark, folder))
 
 
 def event_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The order status each message's event type sets."""
     return V.event_status_of(_messages(spark, folder))
 
 
 def event_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted event once, the first copy to arrive winning."""
     return S.event_archive(_messages(spark, folder))
 
 
 def event_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted message, redeliveries kept, as the live feed stores it."""
     return S.event_feed(_messages(spark, folder))
 
 
@@ -54,88 +59,109 @@ def read_event_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_state(spark: SparkSession, folder: str) -> DataFrame:
+    """One current-state row per order, replaying the per-event upsert in arrival order."""
     return _state(spark, folder)
 
 
 def order_state_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Order state with the highest status reached and the first creation's purchase time."""
     return _state(spark, folder, corrected=True)
 
 
 def order_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, the time of the last-arriving approval, deadline, carrier and delivery event."""
     return S.order_milestones(_messages(spark, folder))
 
 
 def order_payment_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, payment from the last approval and score from the last review."""
     return S.order_payment_review(_messages(spark, folder))
 
 
 def order_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, its accepted events in arrival order with the last event's time and type."""
     return S.order_timeline(_messages(spark, folder))
 
 
 def state_after_prefix(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
+    """Order state as it stood after the first ``n`` messages (0 means all)."""
     return S.state_after_prefix(_messages(spark, folder), n)
 
 
 def scan_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The five state columns that the delivery reports read."""
     return R.scan_order_state(_state(spark, folder))
 
 
 def delivery_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, creation and delivery days, calendar delivery days and the late flag."""
     return R.delivery_features(_state(spark, folder))
 
 
 def order_delivery_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered order, its seller, times, calendar delivery days and late flag."""
     return R.order_delivery_metrics(R.delivery_features(_state(spark, folder)))
 
 
 def daily_created(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders created per calendar day."""
     return R.daily_created(R.delivery_features(_state(spark, folder)))
 
 
 def daily_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries and late deliveries per delivery day."""
     return R.daily_delivered(R.delivery_features(_state(spark, folder)))
 
 
 def daily_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders created, delivered and delivered late per day, newest first."""
     return R.daily_kpi(R.delivery_features(_state(spark, folder)))
 
 
 def daily_kpi_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report over the corrected state."""
     return R.daily_kpi(R.delivery_features(_state(spark, folder, corrected=True)))
 
 
 def daily_avg_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean calendar delivery days of each report day's deliveries."""
     return R.daily_avg_delivery_days(R.delivery_features(_state(spark, folder)))
 
 
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller, delivered orders, late deliveries and mean calendar days, ranked."""
     return R.seller_performance(R.delivery_features(_state(spark, folder)))
 
 
 def seller_performance_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller performance over the corrected state, without the no-seller row."""
     features = R.delivery_features(_state(spark, folder, corrected=True), keep_null_seller=True)
     return R.seller_performance_corrected(features)
 
 
 def region_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state, delivered orders, late deliveries and mean calendar days."""
     features = R.delivery_features(_state(spark, folder), extra=(F.col("customer_state"),))
     return R.region_delay(features)
 
 
 def seller_shipped_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller, orders handed to a carrier."""
     return R.seller_shipped_orders(_state(spark, folder))
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard summary row over live state."""
     return R.kpi_summary(_state(spark, folder))
 
 
 def kpi_summary_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard summary row over the corrected state."""
     return R.kpi_summary(_state(spark, folder, corrected=True))
 
 
 def order_lookup(spark: SparkSession, folder: str, ids=W.DEFAULT_LOOKUP_IDS) -> DataFrame:
+    """The state rows of the requested order ids (trimmed, exact match)."""
     return W.order_lookup(_state(spark, folder), ids)
 
 
@@ -151,34 +177,41 @@ def order_tracking(spark: SparkSession, folder: str, ids=W.DEFAULT_LOOKUP_IDS) -
 
 
 def live_events(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+    """The newest ``n`` feed rows for the live panel (0 means all)."""
     return W.live_events(S.event_feed(_messages(spark, folder)), n)
 
 
 def recent_orders(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+    """The ``n`` most recently active orders for the order list."""
     return W.recent_orders(_state(spark, folder), n)
 
 
 def latest_daily_kpi(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
+    """The ``n`` newest rows of the daily report for the dashboard table."""
     return W.latest_daily_kpi(R.daily_kpi(R.delivery_features(_state(spark, folder))), n)
 
 
 def top_sellers(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The sellers with most late deliveries among the 500 published."""
     published = R.published_sellers(R.seller_performance(R.delivery_features(_state(spark, folder))))
     return W.top_sellers(published, n)
 
 
 def display_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable labels of every event type and status that occurs."""
     messages = _messages(spark, folder)
     return W.display_labels(messages, S.order_state(messages))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages per reason, to watch the quarantine."""
     from orderlane.operators.monitoring import reject_summary as summary
 
     return summary(_messages(spark, folder))
 
 
 def arrival_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, rejects, redeliveries and new events per arrival day."""
     from orderlane.operators.monitoring import arrival_health as health
 
     return health(_messages(spark, folder))

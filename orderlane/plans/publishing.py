@@ -19,16 +19,18 @@ REPORT_EXPORTS = ("daily_kpi", "seller_performance", "order_delivery_metrics")
 
 
 # -- event log -------------------------------------------------------------
-def write_id_maps(maps: DataFrame, folder: str) -> None:
-    """Save the six crosswalks as ``<folder>/<kind>_id_map`` with ``original_<kind>_id``, ``<kind>_id``."""
-    for kind in ID_SOURCES:
-        id_map(maps, kind).write.mode("overwrite").parquet(f"{folder}/{kind}_id_map")
+def write_id_maps(maps: DataFrame, folder: str) -> str:
+    """Save the six crosswalks as ``<kind>_id_map`` tables with ``original_<kind>_id``, ``<kind>_id``.
+
+    They are written together as one new version that replaces the earlier maps.
+    """
+    return publish({f"{kind}_id_map": id_map(maps, kind) for kind in ID_SOURCES}, folder)
 
 
 def read_id_maps(spark: SparkSession, folder: str) -> DataFrame:
     """The six saved crosswalks, each row tagged with its map."""
     parts = [
-        spark.read.parquet(f"{folder}/{kind}_id_map").select(
+        read_published(spark, folder, f"{kind}_id_map").select(
             F.lit(kind).alias("map_name"), F.col(f"original_{kind}_id").alias("original_id"),
             F.col(f"{kind}_id").alias("readable_id"))
         for kind in ID_SOURCES
@@ -86,15 +88,18 @@ def report_frames(state: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def export_reports(reports: dict[str, DataFrame], folder: str) -> None:
-    """Write the three reports as headed CSV exports, replacing earlier ones (sellers uncapped)."""
-    for name in REPORT_EXPORTS:
-        reports[name].coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{folder}/{name}")
+def export_reports(reports: dict[str, DataFrame], folder: str) -> str:
+    """Write the three reports as headed CSV exports, one new version replacing the earlier one.
+
+    The seller export is uncapped and keeps NULL averages empty. Each export
+    is one file, since reports have one row per day, seller or order.
+    """
+    return publish({name: reports[name].coalesce(1) for name in REPORT_EXPORTS}, folder, "csv", CSV_WRITE_OPTIONS)
 
 
 def read_seller_export(spark: SparkSession, folder: str) -> DataFrame:
     schema = "seller_id string, delivered_orders bigint, late_deliveries bigint, avg_delivery_days double"
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(f"{folder}/seller_performance")
+    return read_published(spark, folder, "seller_performance", "csv", schema, CSV_READ_OPTIONS)
 
 
 def publish_reports(reports: dict[str, DataFrame], folder: str) -> str:
@@ -111,7 +116,7 @@ def refresh_once(state: DataFrame, folder: str) -> None:
     """
     spark = state.sparkSession
     snapshot = f"{folder}/snapshots/{uuid.uuid4().hex[:12]}"
-    R.scan_order_state(state).write.mode("overwrite").parquet(snapshot)
+    R.scan_order_state(state).write.parquet(snapshot)
     reports = report_frames(spark.read.parquet(snapshot))
     export_reports(reports, f"{folder}/exports")
     publish_reports(reports, f"{folder}/published")

@@ -18,7 +18,13 @@ from orderlane.sources.tables import work_folder
 from orderlane.streaming import ingest
 from orderlane.streaming.refresh import DEFAULT_INTERVAL_SECONDS, ReportRefresher
 from orderlane.streaming.replay import drain, message_stream, plan_replay, publish_chunks
-from orderlane.streaming.state_tables import OrderStateTable, merge_messages
+from orderlane.streaming.state_tables import (
+    OrderStateTable,
+    attempt_part,
+    batch_tag,
+    merge_messages,
+    one_attempt_per_tag,
+)
 
 DEFAULT_ROWS_PER_FILE = None
 DEFAULT_FILES = 8
@@ -64,8 +70,8 @@ def stream_event_log(spark: SparkSession, folder: str, rows_per_file: int | None
     out = f"{replay.work}/delivered"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-            .parquet(f"{out}/part={batch_id:012d}")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write \
+            .parquet(f"{out}/part={attempt_part(batch_tag(batch_id))}")
 
     def run() -> None:
         q = (replay.stream().writeStream.option("checkpointLocation", f"{replay.work}/checkpoint")
@@ -73,7 +79,8 @@ def stream_event_log(spark: SparkSession, folder: str, rows_per_file: int | None
         drain(q)
 
     _in_two_runs(replay, run)
-    return spark.read.parquet(out).select(*[f.name for f in MESSAGE_SCHEMA.fields], "batch_id")
+    delivered = one_attempt_per_tag(spark.read.parquet(out))
+    return delivered.select(*[f.name for f in MESSAGE_SCHEMA.fields], "batch_id")
 
 
 def _ingest_state(spark: SparkSession, folder: str, job: str, on_commit=None, rows_per_file=DEFAULT_ROWS_PER_FILE):
@@ -119,7 +126,7 @@ def fan_out_events(spark: SparkSession, folder: str) -> DataFrame:
     replay.land(1.0)
     drain(ingest.start_inbox(replay.stream(), inbox, f"{replay.work}/checkpoint/state", "state"))
     drain(ingest.start_inbox(replay.stream(), inbox, f"{replay.work}/checkpoint/timeline", "timeline"))
-    received = spark.read.parquet(f"{inbox}/state").unionByName(spark.read.parquet(f"{inbox}/timeline"))
+    received = ingest.read_inbox(spark, inbox, "state").unionByName(ingest.read_inbox(spark, inbox, "timeline"))
     return received.groupBy("consumer").agg(
         F.count(F.lit(1)).alias("messages_received"),
         F.countDistinct("event_id").alias("distinct_events"),

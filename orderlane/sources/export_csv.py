@@ -57,6 +57,6 @@ def read_export_csv(spark: SparkSession, folder: str, names=EXPORT_TABLES) -> di
 
 
 def write_export_csv(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write each table as a headed CSV export, replacing an earlier copy."""
+    """Write each table as a headed CSV export into a folder that does not exist yet."""
     for name, df in tables.items():
-        df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(csv_path(folder, name))
+        df.write.options(**CSV_WRITE_OPTIONS).csv(csv_path(folder, name))

@@ -1,8 +1,10 @@
-"""Published report tables that readers never see half-written.
+"""Versioned tables: replaced as a whole, never deleted, never seen half-written.
 
-Each publish writes a complete new version of every table, then appends
-one row naming that version to a small ``versions`` table. Readers take the
-newest listed version, so they see the old or the new reports, never a mix.
+Each write puts a complete new version of every table under
+``<folder>/<name>/version=<id>`` and then appends one row naming that
+version to ``<folder>/versions``. Readers take the newest listed version,
+so they see the old or the new tables, never a mix, and earlier versions
+stay on storage until an operator removes them.
 """
 
 from __future__ import annotations
@@ -12,14 +14,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
-def publish(tables: dict[str, DataFrame], folder: str) -> str:
+def new_version() -> str:
+    return f"v{int(time.time() * 1000):015d}{uuid.uuid4().hex[:8]}"
+
+
+def publish(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet", options: dict | None = None) -> str:
     """Write every table as a new version, then make that version current; returns its id."""
-    version = f"v{int(time.time() * 1000):015d}{uuid.uuid4().hex[:8]}"
+    version = new_version()
     spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}/version={version}")
+        df.write.format(fmt).options(**(options or {})).save(f"{folder}/{name}/version={version}")
     marker = spark.createDataFrame([(version, sorted(tables))], "version string, tables array<string>")
     marker.write.mode("append").parquet(f"{folder}/versions")
     return version
@@ -28,13 +35,17 @@ def publish(tables: dict[str, DataFrame], folder: str) -> str:
 def current_version(spark: SparkSession, folder: str) -> str | None:
     try:
         return spark.read.parquet(f"{folder}/versions").agg(F.max("version")).first()[0]
-    except Exception:
+    except AnalysisException:
         return None
 
 
-def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_published(spark: SparkSession, folder: str, name: str, fmt: str = "parquet", schema=None,
+                   options: dict | None = None) -> DataFrame:
     """The current version of a published table."""
     version = current_version(spark, folder)
     if version is None:
         raise FileNotFoundError(f"nothing published under {folder}")
-    return spark.read.parquet(f"{folder}/{name}/version={version}")
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(f"{folder}/{name}/version={version}")

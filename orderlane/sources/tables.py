@@ -22,10 +22,32 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Inputs with at most this many splits count as small enough to spread.
+SMALL_INPUT_SPLITS = 4
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small table that its files cannot split over a few more tasks.
+
+    A table stored as one or a few row groups is read by as many tasks, which
+    leaves the parsing of every message to one or two cores. Such an input is
+    repartitioned round-robin into at most eight times as many partitions (and
+    no more than there are task slots). Inputs with more splits than
+    ``SMALL_INPUT_SPLITS`` are left as they are, so large tables never pay an
+    extra shuffle.
+    """
+    splits = df.rdd.getNumPartitions()
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if splits <= SMALL_INPUT_SPLITS and splits < slots:
+        return df.repartition(min(slots, 8 * splits))
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
     """Read one table. Listing the files happens now, so a missing table fails at once."""
     df = spark.read.parquet(table_path(folder, name))
-    return conform(df, schema) if schema is not None else df
+    df = conform(df, schema) if schema is not None else df
+    return spread(df)
 
 
 def read_export_tables(spark: SparkSession, folder: str, names=EXPORT_TABLES) -> dict[str, DataFrame]:

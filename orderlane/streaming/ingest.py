@@ -15,8 +15,9 @@ A stateless query appends every accepted message to the live feed, with
 redeliveries, and quarantines rejects; a second query folds each new event
 once into the timelines.
 
-Both write each micro-batch into folders named by the batch id, so a retried
-batch overwrites its own output and the sinks stay exactly-once.
+Both write each attempt at a micro-batch into folders of its own, named by the
+batch id; readers keep one attempt per batch, so a retried batch neither
+repeats rows nor needs anything deleted.
 """
 
 from __future__ import annotations
@@ -25,7 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlane.operators.validate import check_messages, decode_payload
-from orderlane.streaming.state_tables import OrderStateTable, TimelineTable, batch_tag
+from orderlane.streaming.state_tables import (
+    OrderStateTable,
+    TimelineTable,
+    attempt_part,
+    batch_tag,
+    one_attempt_per_tag,
+)
 
 ACCEPTED_FIELDS = ("received_seq", "event_id", "event_time", "event_type", "order_id", "payload_json")
 
@@ -57,29 +64,34 @@ def _new_in_batch(batch: DataFrame) -> DataFrame:
 
 
 def start_state_consumer(stream: DataFrame, folder: str, checkpoint: str, on_commit=None,
-                         available_now: bool = True, processing_time: str | None = None):
+                         available_now: bool = True, processing_time: str | None = None,
+                         compact_every: int = 10):
     """Start the state consumer; returns the streaming query.
 
     Writes ``quarantine/``, and the state table (with its archive) under
-    ``state/``. ``on_commit(state_table, batch_id)`` runs after each batch's
-    state is committed, e.g. to refresh reports.
+    ``state/``. Every ``compact_every`` batches the state deltas are folded
+    into a new base. ``on_commit(state_table, batch_id)`` runs after each
+    batch's state is committed, e.g. to refresh reports.
     """
     spark = stream.sparkSession
     table = OrderStateTable(spark, f"{folder}/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
+        part = attempt_part(tag)
         new = _new_in_batch(batch)
-        staged = f"{folder}/staging/part={tag}"
-        new.write.mode("overwrite").parquet(staged)
+        staged = f"{folder}/staging/part={part}"
+        new.write.parquet(staged)
         rows = spark.read.parquet(staged)
-        rows.filter(F.col("reject_reason").isNotNull()).drop("event_time_ts").write.mode("overwrite") \
-            .parquet(f"{folder}/quarantine/part={tag}")
+        rows.filter(F.col("reject_reason").isNotNull()).drop("event_time_ts").write \
+            .parquet(f"{folder}/quarantine/part={part}")
         events = rows.filter(F.col("reject_reason").isNull()).select(
             "received_seq", "event_id", F.col("event_time_ts").alias("event_time"), "event_type", "order_id",
             "payload_json",
         )
-        table.apply(events, tag, dedup_against_archive=False)
+        table.apply(events, tag, dedup_against_archive=False, staged=True)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
         if on_commit is not None:
             on_commit(table, batch_id)
 
@@ -99,14 +111,16 @@ def start_timeline_consumers(stream: DataFrame, folder: str, checkpoint: str, av
     timelines = TimelineTable(spark, f"{folder}/timeline")
 
     def feed(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        checked = check_messages(batch)
-        checked.filter(F.col("reject_reason").isNotNull()).drop("event_time_ts").write.mode("overwrite") \
-            .parquet(f"{folder}/quarantine/part={tag}")
+        part = attempt_part(batch_tag(batch_id))
+        staged = f"{folder}/staging/part={part}"
+        check_messages(batch).write.parquet(staged)
+        checked = spark.read.parquet(staged)
+        checked.filter(F.col("reject_reason").isNotNull()).drop("event_time_ts").write \
+            .parquet(f"{folder}/quarantine/part={part}")
         checked.filter(F.col("reject_reason").isNull()).select(
             "received_seq", "event_id", F.col("event_time_ts").alias("event_time"), "event_type", "order_id",
             "payload_json", F.current_timestamp().alias("consumed_at"),
-        ).write.mode("overwrite").parquet(f"{folder}/feed/part={tag}")
+        ).write.parquet(f"{folder}/feed/part={part}")
 
     def fold_timeline(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
@@ -136,7 +150,7 @@ def start_inbox(stream: DataFrame, folder: str, checkpoint: str, consumer: str,
         checked = check_messages(batch).filter(F.col("reject_reason").isNull())
         checked.select("received_seq", "event_id", F.lit(consumer).alias("consumer"),
                        F.lit(batch_id).cast("bigint").alias("batch_id")) \
-            .write.mode("overwrite").parquet(f"{folder}/{consumer}/part={batch_tag(batch_id)}")
+            .write.parquet(f"{folder}/{consumer}/part={attempt_part(batch_tag(batch_id))}")
 
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -144,11 +158,15 @@ def start_inbox(stream: DataFrame, folder: str, checkpoint: str, consumer: str,
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/feed").drop("part")
+    return one_attempt_per_tag(spark.read.parquet(f"{folder}/feed")).drop("part")
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/quarantine").drop("part")
+    return one_attempt_per_tag(spark.read.parquet(f"{folder}/quarantine")).drop("part")
+
+
+def read_inbox(spark: SparkSession, folder: str, consumer: str) -> DataFrame:
+    return one_attempt_per_tag(spark.read.parquet(f"{folder}/{consumer}")).drop("part")
 
 
 def decoded(events: DataFrame) -> DataFrame:

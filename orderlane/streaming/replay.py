@@ -23,7 +23,7 @@ def plan_replay(messages: DataFrame, staging: str, rows_per_file: int) -> int:
         raise ValueError("rows_per_file must be positive")
     ranked = attach_positions(messages, [F.col("received_seq")], "__pos")
     chunked = ranked.withColumn("chunk", F.floor((F.col("__pos") - 1) / rows_per_file).cast("int")).drop("__pos")
-    chunked.write.mode("overwrite").partitionBy("chunk").parquet(staging)
+    chunked.write.partitionBy("chunk").parquet(staging)
     top = messages.sparkSession.read.parquet(staging).agg(F.max("chunk")).first()[0]
     return 0 if top is None else top + 1
 

@@ -10,13 +10,16 @@ so reads stay proportional to the live state rather than to the history.
 
 Layout under the table folder::
 
-    deltas/part=<tag>/      folded fragments of one applied batch
-    archive/part=<tag>/     the events it applied, one row per event id
-    base/part=<tag>/        a compacted fold of all deltas it lists
-    base_manifest/          (base tag, covered delta tag) pairs
-
-Every write goes through Spark's commit protocol, so readers see whole
-delta folders or none.
+    deltas/part=<tag>-<attempt>/    folded fragments of one applied batch
+    archive/part=<tag>-<attempt>/   the events it applied, one row per event id
+    base/part=<tag>/                a compacted fold of all deltas it lists
+    base_manifest/                  (base tag, covered delta folder) pairs
+
+Nothing is overwritten or deleted. Every attempt at a batch writes folders
+of its own; a retried batch therefore leaves two complete, equal attempts,
+and readers keep one attempt per batch tag (for deltas either is harmless,
+since folding twice changes nothing). Spark's commit protocol makes each
+folder appear whole or not at all.
 """
 
 from __future__ import annotations
@@ -45,6 +48,30 @@ def merge_tag() -> str:
     return f"m{int(time.time() * 1000):015d}{uuid.uuid4().hex[:8]}"
 
 
+def attempt_part(tag: str) -> str:
+    """Folder value for one attempt at writing a batch's output."""
+    return f"{tag}-{uuid.uuid4().hex[:8]}"
+
+
+def _part_values(df: DataFrame) -> list[str]:
+    """The ``part=`` values of a folder table, from its file listing (no data is read)."""
+    values = set()
+    for path in df.inputFiles():
+        for piece in path.split("/"):
+            if piece.startswith("part="):
+                values.add(piece[len("part="):])
+    return sorted(values)
+
+
+def one_attempt_per_tag(df: DataFrame) -> DataFrame:
+    """Keep the rows of one complete attempt per batch tag (attempts of a tag are equal)."""
+    chosen: dict[str, str] = {}
+    for value in _part_values(df):
+        tag = value.rpartition("-")[0] or value
+        chosen[tag] = max(chosen.get(tag, value), value)
+    return df.filter(F.col("part").isin(sorted(chosen.values())))
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -61,7 +88,7 @@ class OrderStateTable:
         self.corrected = corrected
 
     # -- writing -----------------------------------------------------------
-    def apply(self, events: DataFrame, tag: str, dedup_against_archive: bool = True) -> None:
+    def apply(self, events: DataFrame, tag: str, dedup_against_archive: bool = True, staged: bool = False) -> None:
         """Apply accepted events (one row per event id, decoded or not).
 
         With ``dedup_against_archive`` events whose id is already archived are
@@ -69,22 +96,27 @@ class OrderStateTable:
         streaming consumer that de-duplicates in its state store passes False.
         The delta is written before the archive: a failure in between leaves a
         delta whose re-application is harmless, never archived events whose
-        delta is missing.
+        delta is missing. ``staged=True`` says ``events`` already reads from
+        written files, so it is not written once more before its two uses.
         """
         if "customer_id" not in events.columns:
-            events = decode_payload(events)
+            events = decode_payload(events, checked=True)
         if dedup_against_archive:
             seen = self.archive()
             if seen is not None:
                 events = events.join(seen.select("event_id"), "event_id", "left_anti")
-        staged = f"{self.path}/staging/part={tag}"
-        events.select(*ARCHIVE_COLUMNS, *[c for c in events.columns if c not in ARCHIVE_COLUMNS]) \
-            .write.mode("overwrite").parquet(staged)
-        applied = self.spark.read.parquet(staged)
+        part = attempt_part(tag)
+        if staged:
+            applied = events
+        else:
+            folder = f"{self.path}/staging/part={part}"
+            events.select(*ARCHIVE_COLUMNS, *[c for c in events.columns if c not in ARCHIVE_COLUMNS]) \
+                .write.parquet(folder)
+            applied = self.spark.read.parquet(folder)
         delta = fold(to_fragments(applied, F.col("received_seq")))
-        delta.write.mode("overwrite").parquet(f"{self.path}/deltas/part={tag}")
+        delta.write.parquet(f"{self.path}/deltas/part={part}")
         applied.select(*ARCHIVE_COLUMNS).withColumn("consumed_at", F.current_timestamp()) \
-            .write.mode("overwrite").parquet(f"{self.path}/archive/part={tag}")
+            .write.parquet(f"{self.path}/archive/part={part}")
 
     def compact(self) -> str | None:
         """Fold everything applied so far into a new base; returns its tag."""
@@ -92,21 +124,27 @@ class OrderStateTable:
         if frags is None:
             return None
         tag = merge_tag()
-        fold(frags).write.mode("overwrite").parquet(f"{self.path}/base/part={tag}")
+        fold(frags).write.parquet(f"{self.path}/base/part={tag}")
         manifest = self.spark.createDataFrame([(tag, t) for t in covered], "base string, delta string")
         manifest.write.mode("append").parquet(f"{self.path}/base_manifest")
         return tag
 
     # -- reading -----------------------------------------------------------
     def archive(self) -> DataFrame | None:
+        """Archived events of every attempt (a retried batch may appear twice)."""
         return _read_or_none(self.spark, f"{self.path}/archive")
 
+    def archive_view(self) -> DataFrame | None:
+        """The archive with one row per event id."""
+        raw = self.archive()
+        return None if raw is None else one_attempt_per_tag(raw).drop("part")
+
     def _live_fragments(self) -> tuple[DataFrame | None, list[str]]:
         deltas = _read_or_none(self.spark, f"{self.path}/deltas")
         if deltas is None:
             return None, []
         manifest = _read_or_none(self.spark, f"{self.path}/base_manifest")
-        tags = [r[0] for r in deltas.select("part").distinct().collect()]
+        tags = _part_values(deltas)
         if manifest is None:
             return deltas.select(*FRAGMENT_COLUMNS), tags
         latest = manifest.agg(F.max("base")).first()[0]
@@ -142,11 +180,11 @@ class TimelineTable:
         self.path = path.rstrip("/")
 
     def apply(self, events: DataFrame, tag: str) -> None:
-        timeline_entries(events).write.mode("overwrite").parquet(f"{self.path}/entries/part={tag}")
+        timeline_entries(events).write.parquet(f"{self.path}/entries/part={attempt_part(tag)}")
 
     def entries(self) -> DataFrame | None:
         df = _read_or_none(self.spark, f"{self.path}/entries")
-        return None if df is None else df.select("order_id", "event")
+        return None if df is None else one_attempt_per_tag(df).select("order_id", "event")
 
     def current(self) -> DataFrame:
         entries = self.entries()
@@ -167,5 +205,6 @@ def merge_messages(table: OrderStateTable, messages: DataFrame, tag: str | None
     from orderlane.operators.validate import accepted_messages, first_copies
 
     tag = tag or merge_tag()
-    table.apply(first_copies(decode_payload(accepted_messages(messages))), tag, dedup_against_archive=True)
+    table.apply(first_copies(decode_payload(accepted_messages(messages), checked=True)), tag,
+                dedup_against_archive=True)
     return tag

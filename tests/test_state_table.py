@@ -1,0 +1,52 @@
+"""The Parquet state table: deltas, compaction and re-application."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from orderlane.operators.state import order_state
+from orderlane.sources.messages import read_event_messages
+from orderlane.streaming.state_tables import OrderStateTable, merge_messages
+from tests.conftest import data_dir
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.drop("updated_at").collect())
+
+
+def test_compaction_keeps_the_state(spark, scratch_dir):
+    messages = read_event_messages(spark, data_dir("odd"))
+    expected = _rows(order_state(messages))
+    table = OrderStateTable(spark, f"{scratch_dir}/state")
+    bounds = [0, 2000, 4000, 6000, 1 << 40]
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        merge_messages(table, messages.filter((F.col("received_seq") > lo) & (F.col("received_seq") <= hi)))
+        if i == 1:
+            table.compact()
+    assert _rows(table.current()) == expected
+    table.compact()
+    assert _rows(table.current()) == expected
+    merge_messages(table, messages)
+    assert _rows(table.current()) == expected
+
+
+def test_empty_table_reads_as_empty_state(spark, scratch_dir):
+    table = OrderStateTable(spark, f"{scratch_dir}/nothing")
+    assert table.current().count() == 0
+    assert "order_id" in table.current().columns
+
+
+def test_report_loop_refreshes_from_committed_state(spark, scratch_dir):
+    from orderlane.operators import reports as R
+    from orderlane.sources.published import read_published
+    from orderlane.streaming.refresh import refresh_on_change
+    from orderlane.streaming.replay import drain
+
+    messages = read_event_messages(spark, data_dir("sf0.001"))
+    table = OrderStateTable(spark, f"{scratch_dir}/state")
+    merge_messages(table, messages)
+    out = f"{scratch_dir}/reports"
+    drain(refresh_on_change(spark, table.path, out, f"{scratch_dir}/loop-checkpoint", available_now=True))
+    published = read_published(spark, f"{out}/published", "daily_kpi")
+    expected = R.daily_kpi(R.delivery_features(order_state(messages)))
+    assert _rows(published) == _rows(expected)
