@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlane.functions.times import parse_time
+from orderlane.operators.copies import COPIES, collapse_copies, expand_copies
 from orderlane.operators.ids import id_map
 from orderlane.operators.joins import broadcast_if_small
 from orderlane.operators.summaries import item_summary, payment_summary
@@ -38,26 +39,39 @@ def translate_categories(products: DataFrame, categories: DataFrame, corrected:
     return joined.select("product_id", "product_category_name", english.alias("product_category_english"))
 
 
-def enrich_orders(tables: dict[str, DataFrame]) -> DataFrame:
-    """One wide row per exported order row and per matching buyer, seller and product row.
+def enrich_distinct(tables: dict[str, DataFrame]) -> DataFrame:
+    """Distinct enriched rows with the number of enriched rows each stands for (``copies``).
 
-    Both summaries are keyed by order id, so they join to the orders on one
-    shared partitioning. NULL keys match nothing.
+    Orders, buyers, sellers and products are collapsed into distinct rows
+    with their copy counts first, so the joins never carry repeated rows and
+    a heavily repeated key costs one row. An enriched row stands for the
+    product of the copy counts of its order row and its matched dimension
+    rows. Both summaries are keyed by order id, so they join to the orders on
+    one shared partitioning. NULL keys match nothing.
     """
-    orders = tables["shop_orders"]
+    orders = collapse_copies(tables["shop_orders"], "__k_order")
     pay = payment_summary(tables["order_payments"])
     items = item_summary(tables["order_lines"])
-    buyers = tables["buyers"].select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-    sellers = tables["sellers"].select("seller_id", "seller_city", "seller_state")
-    products = translate_categories(tables["products"], tables["category_names"])
-    return (
+    buyers = collapse_copies(
+        tables["buyers"].select("customer_id", "customer_unique_id", "customer_city", "customer_state"), "__k_buyer")
+    sellers = collapse_copies(tables["sellers"].select("seller_id", "seller_city", "seller_state"), "__k_seller")
+    products = collapse_copies(translate_categories(tables["products"], tables["category_names"]), "__k_product")
+    joined = (
         orders.join(pay, "order_id", "left")
         .join(items, "order_id", "left")
         .join(buyers, "customer_id", "left")
         .join(sellers, "seller_id", "left")
         .join(products, "product_id", "left")
-        .select(*ENRICHED_COLUMNS)
     )
+    copies = F.col("__k_order")
+    for k in ("__k_buyer", "__k_seller", "__k_product"):
+        copies = copies * F.coalesce(F.col(k), F.lit(1))
+    return joined.select(*ENRICHED_COLUMNS, copies.alias(COPIES))
+
+
+def enrich_orders(tables: dict[str, DataFrame]) -> DataFrame:
+    """One wide row per exported order row and per matching buyer, seller and product row."""
+    return expand_copies(enrich_distinct(tables)).drop("ordinal")
 
 
 def with_readable_ids(enriched: DataFrame, maps: DataFrame) -> DataFrame:
@@ -77,7 +91,7 @@ def with_readable_ids(enriched: DataFrame, maps: DataFrame) -> DataFrame:
 
 
 def base_payload(with_ids: DataFrame) -> DataFrame:
-    """The nineteen-field base payload, one row per enriched row, next to the enriched columns."""
+    """The nineteen-field base payload next to the enriched columns (and their ``copies``)."""
     return with_ids.select(
         "*",
         F.col("r_order").alias("p_order_id"),
@@ -103,7 +117,8 @@ def base_payload(with_ids: DataFrame) -> DataFrame:
 
 
 def order_payloads(payloaded: DataFrame) -> DataFrame:
-    """The base payload as its own nineteen columns, from the output of :func:`base_payload`."""
+    """The base payload as its own nineteen columns, one row per enriched row."""
     from orderlane.schemas import BASE_PAYLOAD_FIELDS
 
-    return payloaded.select(*[F.col(f"p_{f}").alias(f) for f in BASE_PAYLOAD_FIELDS])
+    slim = payloaded.select(*[F.col(f"p_{f}").alias(f) for f in BASE_PAYLOAD_FIELDS], COPIES)
+    return expand_copies(slim).drop("ordinal")

@@ -1,20 +1,22 @@
 """Expansion of exported orders and reviews into the time-ordered event log.
 
-Each enriched order row yields up to six candidate events in one ``explode``
-(five milestones plus a termination), and each review row two. A candidate
-is kept only when its time is valid. Event ids hash the event's identity:
-type, source order id, source review id, time, and an ordinal that tells
-repeated source rows apart; the ordinal is computed over the source rows, one
-row per order or review, before they are expanded.
+Each distinct enriched order row yields up to six candidate events in one
+``explode`` (five milestones plus a termination), and each distinct review
+row two; a candidate is kept only when its time is valid. Repeated source
+rows travel as a copy count (see ``operators.copies``) and are spelled out
+only where a result lists every event. Event ids hash the event's identity:
+type, source order id, source review id, time, a hash of the source row and
+the copy's ordinal, so they are stable across runs and distinct per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlane.functions.times import parse_time
-from orderlane.operators.enrich import base_payload, enrich_orders, with_readable_ids
+from orderlane.operators.copies import COPIES, collapse_copies, expand_copies
+from orderlane.operators.enrich import ENRICHED_COLUMNS, base_payload, enrich_distinct, with_readable_ids
 from orderlane.operators.ids import id_map, surrogate_id_map
 from orderlane.operators.ordering import attach_positions, first_rows, ntz_micros
 from orderlane.schemas import (
@@ -36,17 +38,16 @@ REVIEW_TYPES = (REVIEW_CREATED, REVIEW_ANSWERED)
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
-# Columns every expanded event carries.
+# Columns every event carries before its copies are spelled out.
 EVENT_COLUMNS = (
-    "event_type", "event_time", "order_id", "original_order_id", "original_review_id", "ordinal",
+    "event_type", "event_time", "order_id", "original_order_id", "original_review_id", "row_hash", COPIES,
     "payment_type", "payment_value", "payment_installments", "terminal_status", "review_id", "review_score",
 ) + tuple(f"p_{f}" for f in BASE_PAYLOAD_FIELDS)
 
 
-def _ordinal(df: DataFrame, keys: list[str]) -> Column:
-    """1, 2, ... over rows sharing ``keys``, ordered by every column so equal rows are interchangeable."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in df.columns])
-    return F.row_number().over(w)
+def _row_hash(cols) -> Column:
+    """A stable hash of a source row's content, telling different rows of one order apart."""
+    return F.md5(F.to_json(F.struct(*[F.col(c) for c in cols]), JSON_OPTIONS))
 
 
 def _candidate(event_type: str, time: Column, **fields) -> Column:
@@ -58,8 +59,8 @@ def _candidate(event_type: str, time: Column, **fields) -> Column:
 
 
 def order_events(payloaded: DataFrame) -> DataFrame:
-    """Milestone and termination events of the enriched orders, with their payload fields."""
-    rows = payloaded.withColumn("ordinal", _ordinal(payloaded, ["order_id"]))
+    """Milestone and termination events of the distinct enriched rows, with their payload fields."""
+    rows = payloaded.withColumn("row_hash", _row_hash(ENRICHED_COLUMNS))
     null_pay = dict(payment_type=F.lit(None).cast("string"), payment_value=F.lit(None).cast("decimal(18,2)"),
                     payment_installments=F.lit(None).cast("int"), terminal_status=F.lit(None).cast("string"))
     purchase = parse_time(F.col("order_purchase_timestamp"))
@@ -78,14 +79,14 @@ def order_events(payloaded: DataFrame) -> DataFrame:
     )
     base = [F.col(f"p_{f}") for f in BASE_PAYLOAD_FIELDS]
     return (
-        rows.select(F.explode(candidates).alias("e"), "ordinal", *base)
+        rows.select(F.explode(candidates).alias("e"), "row_hash", COPIES, *base)
         .filter(F.col("e.event_time").isNotNull())
         .select(
             "e.event_type", "e.event_time",
             F.col("p_order_id").alias("order_id"),
             F.col("p_original_order_id").alias("original_order_id"),
             F.lit(None).cast("string").alias("original_review_id"),
-            "ordinal",
+            "row_hash", COPIES,
             "e.payment_type", "e.payment_value", "e.payment_installments", "e.terminal_status",
             F.lit(None).cast("string").alias("review_id"),
             F.lit(None).cast("int").alias("review_score"),
@@ -100,11 +101,12 @@ def review_events(reviews: DataFrame, maps: DataFrame) -> DataFrame:
     The order id is the readable id of the review's order, NULL when that
     order is not among the exported orders.
     """
-    src = reviews.select(
+    src = collapse_copies(reviews.select(
         F.col("review_id").alias("original_review_id"), F.col("order_id").alias("source_order_id"),
         "review_score", "review_creation_date", "review_answer_timestamp",
-    )
-    rows = src.withColumn("ordinal", _ordinal(src, ["original_review_id", "source_order_id"]))
+    ))
+    rows = src.withColumn("row_hash", _row_hash(
+        ["original_review_id", "source_order_id", "review_score", "review_creation_date", "review_answer_timestamp"]))
     orders = id_map(maps, "order").withColumnRenamed("original_order_id", "__order_key")
     revs = id_map(maps, "review").withColumnRenamed("original_review_id", "__review_key")
     joined = (
@@ -123,12 +125,12 @@ def review_events(reviews: DataFrame, maps: DataFrame) -> DataFrame:
     nulls = [F.lit(None).cast(t).alias(f"p_{f}") for f, t in _base_types()]
     return (
         joined.select(F.explode(candidates).alias("e"), "order_id", "source_order_id", "original_review_id",
-                      "review_id", "ordinal")
+                      "review_id", "row_hash", COPIES)
         .filter(F.col("e.event_time").isNotNull())
         .select(
             "e.event_type", "e.event_time", "order_id",
             F.col("source_order_id").alias("original_order_id"),
-            "original_review_id", "ordinal",
+            "original_review_id", "row_hash", COPIES,
             F.lit(None).cast("string").alias("payment_type"),
             F.lit(None).cast("decimal(18,2)").alias("payment_value"),
             F.lit(None).cast("int").alias("payment_installments"),
@@ -145,13 +147,20 @@ def _base_types():
     return [(f, types.get(f, "string")) for f in BASE_PAYLOAD_FIELDS]
 
 
-def with_event_ids(events: DataFrame) -> DataFrame:
-    """Stable ids: equal input gives equal ids; repeated source rows differ by their ordinal."""
+def event_id(ordinal: Column) -> Column:
+    """Stable id of one copy of an event: equal input gives equal ids, copies differ by ordinal."""
     identity = F.to_json(F.struct(
         F.col("event_type"), F.col("original_order_id"), F.col("original_review_id"),
-        F.date_format(F.col("event_time"), "yyyy-MM-dd HH:mm:ss").alias("t"), F.col("ordinal"),
+        F.date_format(F.col("event_time"), "yyyy-MM-dd HH:mm:ss").alias("t"), F.col("row_hash"),
+        ordinal.alias("ordinal"),
     ))
-    return events.withColumn("event_id", F.md5(identity))
+    return F.md5(identity)
+
+
+def spelled_out(events: DataFrame) -> DataFrame:
+    """Every copy of every event as its own row, with its id."""
+    expanded = expand_copies(events)
+    return expanded.withColumn("event_id", event_id(F.col("ordinal"))).drop("ordinal")
 
 
 def payload_json() -> Column:
@@ -174,32 +183,46 @@ def payload_json() -> Column:
 
 
 class SourceEvents:
-    """Id maps and expanded events of one set of export tables, built once and reused."""
+    """Id maps and events of one set of export tables, built once and reused."""
 
     def __init__(self, tables: dict[str, DataFrame]):
         self.tables = tables
         self.maps = surrogate_id_map(tables)
-        self.enriched = enrich_orders(tables)
+        self.enriched = enrich_distinct(tables)
         self.payloaded = base_payload(with_readable_ids(self.enriched, self.maps))
 
     def order_events(self) -> DataFrame:
+        """Distinct order events with their ``copies``."""
         return order_events(self.payloaded)
 
     def review_events(self) -> DataFrame:
+        """Distinct review events with their ``copies``."""
         return review_events(self.tables["order_reviews"], self.maps)
 
+    def distinct_events(self) -> DataFrame:
+        return self.order_events().unionByName(self.review_events())
+
     def all_events(self) -> DataFrame:
-        """Order, termination and review events together, with ids; duplicates kept."""
-        return with_event_ids(self.order_events().unionByName(self.review_events()))
+        """Order, termination and review events together, one row per copy, with ids."""
+        return spelled_out(self.distinct_events())
 
     def event_log(self) -> DataFrame:
-        """The five-column log (unsorted; see :func:`sorted_log`)."""
-        return self.all_events().select("event_id", "event_time", "event_type", "order_id",
-                                        payload_json().alias("payload_json"))
+        """The five-column log (unsorted; sort by :func:`log_order`).
+
+        Payload text is built once per distinct event, before copies are spelled out.
+        """
+        with_text = self.distinct_events().withColumn("payload_json", payload_json())
+        return spelled_out(with_text).select("event_id", "event_time", "event_type", "order_id", "payload_json")
 
     def fold_input(self) -> DataFrame:
-        """Events with the typed payload fields a state fold reads, named as in decoded messages."""
-        ev = self.all_events().filter(F.col("order_id").isNotNull())
+        """Distinct events with the typed payload fields a state fold reads, named as in decoded messages.
+
+        Copies of an event carry equal values, and folding a value twice
+        changes nothing, so the fold reads each distinct event once; the id of
+        its first copy breaks ties in the log order.
+        """
+        ev = self.distinct_events().filter(F.col("order_id").isNotNull()) \
+            .withColumn("event_id", event_id(F.lit(1).cast("bigint")))
         return ev.select(
             "event_id", "event_type", "event_time", "order_id",
             F.col("p_customer_id").alias("customer_id"), F.col("p_seller_id").alias("seller_id"),

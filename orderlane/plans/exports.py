@@ -66,7 +66,7 @@ def order_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def lifecycle_events(spark: SparkSession, folder: str) -> DataFrame:
     """Up to five milestone events per enriched order row."""
-    ev = EV.SourceEvents(_tables(spark, folder)).order_events()
+    ev = EV.spelled_out(EV.SourceEvents(_tables(spark, folder)).order_events())
     return ev.filter(F.col("event_type").isin(*EV.LIFECYCLE_TYPES)).select(
         "order_id", "original_order_id", "event_type", "event_time",
         "payment_type", "payment_value", "payment_installments",
@@ -75,7 +75,7 @@ def lifecycle_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def termination_events(spark: SparkSession, folder: str) -> DataFrame:
     """A termination event for each order exported as canceled or unavailable."""
-    ev = EV.SourceEvents(_tables(spark, folder)).order_events()
+    ev = EV.spelled_out(EV.SourceEvents(_tables(spark, folder)).order_events())
     return ev.filter(F.col("event_type") == EV.ORDER_TERMINATED).select(
         "order_id", "original_order_id", "event_time", "terminal_status"
     )
@@ -85,15 +85,14 @@ def review_events(spark: SparkSession, folder: str) -> DataFrame:
     """Created and answered events of every review row."""
     t = _tables(spark, folder, ("order_reviews", "shop_orders"))
     maps = I.surrogate_id_map(t, ("order", "review"))
-    return EV.review_events(t["order_reviews"], maps).select(
+    return EV.spelled_out(EV.review_events(t["order_reviews"], maps)).select(
         "order_id", "review_id", "original_review_id", "event_type", "event_time", "review_score"
     )
 
 
 def union_events(spark: SparkSession, folder: str) -> DataFrame:
     """Order, termination and review events together, duplicates kept."""
-    src = EV.SourceEvents(_tables(spark, folder))
-    return src.order_events().unionByName(src.review_events()).select(
+    return EV.SourceEvents(_tables(spark, folder)).all_events().select(
         "event_type", "event_time", "order_id", "original_order_id", "original_review_id"
     )
 
