@@ -29,9 +29,14 @@ def expand_copies(df: DataFrame, count_col: str = COPIES, ordinal_col: str = "or
     Rows with at most ``piece_rows`` copies are repeated where they are. Larger
     groups are first cut into pieces; the pieces are hash-partitioned by piece
     number before they are repeated, so one group's copies are produced by many
-    tasks. Both branches read the same upstream exchange, which Spark reuses.
+    tasks. The distinct rows are checkpointed first, so the two branches read
+    them once from the checkpoint instead of computing them twice.
     """
+    from orderlane.sources.tables import checkpoint_root
+
     spark = df.sparkSession
+    checkpoint_root(spark)
+    df = df.checkpoint(eager=True)
     cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
     few = df.filter(n <= piece_rows).select(

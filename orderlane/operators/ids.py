@@ -69,14 +69,18 @@ def apply_id_maps(orders: DataFrame, buyers: DataFrame, maps: DataFrame) -> Data
     Repeated buyer rows are copies, so buyers are reduced to one row per
     customer first and add no rows. Unmatched values give NULL.
     """
+    from orderlane.operators.copies import COPIES, collapse_copies, expand_copies
+
     people = buyers.select("customer_id", "customer_unique_id").dropDuplicates(["customer_id"])
-    o = orders.select(F.col("order_id").alias("original_order_id"), F.col("customer_id").alias("original_customer_id"))
-    return (
+    o = collapse_copies(orders.select(F.col("order_id").alias("original_order_id"),
+                                      F.col("customer_id").alias("original_customer_id")))
+    joined = (
         o.join(id_map(maps, "order"), "original_order_id", "left")
         .join(id_map(maps, "customer"), "original_customer_id", "left")
         .join(people.withColumnRenamed("customer_id", "original_customer_id")
               .withColumnRenamed("customer_unique_id", "original_customer_unique_id"),
               "original_customer_id", "left")
         .join(id_map(maps, "customer_unique"), "original_customer_unique_id", "left")
-        .select("original_order_id", "order_id", "original_customer_id", "customer_id", "customer_unique_id")
+        .select("original_order_id", "order_id", "original_customer_id", "customer_id", "customer_unique_id", COPIES)
     )
+    return expand_copies(joined).drop("ordinal")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlane.operators.validate import check_messages
@@ -25,21 +25,31 @@ def reject_summary(messages: DataFrame) -> DataFrame:
 def arrival_health(messages: DataFrame) -> DataFrame:
     """Per arrival day (session time zone): messages, rejects, redeliveries and new events.
 
-    A redelivery is an accepted message whose event id arrived before; a new
-    event is the first accepted copy of an event id.
+    A new event is the first accepted copy of an event id, a redelivery any
+    later accepted copy. Both counts come from aggregates that reduce before
+    their shuffles, so an event redelivered very often costs no more than one
+    delivered once; only the per-day rows are joined.
     """
     checked = check_messages(messages).select(
         "received_seq", "event_id", "reject_reason", F.to_date("received_at").alias("arrival_date")
     )
     accepted = F.col("reject_reason").isNull()
-    # Rejected rows get a key of their own, so they never pile up in one window partition.
-    key = F.when(accepted, F.concat(F.lit("e:"), F.col("event_id"))).otherwise(
-        F.concat(F.lit("r:"), F.col("received_seq").cast("string")))
-    copy_no = F.when(accepted, F.row_number().over(Window.partitionBy(key).orderBy("received_seq")))
-    flagged = checked.withColumn("copy_no", copy_no)
-    return flagged.groupBy("arrival_date").agg(
+    per_day = checked.groupBy("arrival_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(~accepted).alias("rejected"),
-        F.count_if(F.col("copy_no") > 1).alias("redeliveries"),
-        F.count_if(F.col("copy_no") == 1).alias("new_events"),
+        F.count_if(accepted).alias("__accepted"),
+    )
+    first_days = (
+        checked.filter(accepted)
+        .groupBy("event_id")
+        .agg(F.min_by("arrival_date", "received_seq").alias("arrival_date"))
+        .groupBy("arrival_date")
+        .agg(F.count(F.lit(1)).alias("new_events"))
+    )
+    joined = per_day.join(first_days, "arrival_date", "left")
+    new = F.coalesce(F.col("new_events"), F.lit(0))
+    return joined.select(
+        "arrival_date", "messages", "rejected",
+        (F.col("__accepted") - new).alias("redeliveries"),
+        new.alias("new_events"),
     )
