@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlane.operators import events as EV
 from orderlane.operators import reports as R
 from orderlane.operators.ids import ID_SOURCES, id_map
-from orderlane.sources.export_csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from orderlane.sources.export_csv import CSV_ROUND_TRIP_OPTIONS, CSV_WRITE_OPTIONS
 from orderlane.sources.messages import read_event_log, read_event_messages, write_event_log
 from orderlane.sources.published import publish, read_published
 from orderlane.sources.tables import read_export_tables, work_folder
@@ -99,7 +99,7 @@ def export_reports(reports: dict[str, DataFrame], folder: str) -> str:
 
 def read_seller_export(spark: SparkSession, folder: str) -> DataFrame:
     schema = "seller_id string, delivered_orders bigint, late_deliveries bigint, avg_delivery_days double"
-    return read_published(spark, folder, "seller_performance", "csv", schema, CSV_READ_OPTIONS)
+    return read_published(spark, folder, "seller_performance", "csv", schema, CSV_ROUND_TRIP_OPTIONS)
 
 
 def publish_reports(reports: dict[str, DataFrame], folder: str) -> str:

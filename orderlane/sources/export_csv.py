@@ -26,6 +26,10 @@ CSV_READ_OPTIONS = {
     "inferSchema": "false",
 }
 
+# Reading back files written with CSV_WRITE_OPTIONS: an unquoted empty field is NULL and a
+# quoted empty field ("") is the empty string, so both survive the round trip.
+CSV_ROUND_TRIP_OPTIONS = dict(CSV_READ_OPTIONS, nullValue="\u0000", emptyValue="")
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',

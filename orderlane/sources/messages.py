@@ -29,9 +29,9 @@ def read_event_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
         if current_version(spark, path) is not None:
             return conform(read_published(spark, path, LOG_TABLE), EVENT_LOG_SCHEMA)
         return conform(spark.read.parquet(path), EVENT_LOG_SCHEMA)
-    from orderlane.sources.export_csv import CSV_READ_OPTIONS
+    from orderlane.sources.export_csv import CSV_ROUND_TRIP_OPTIONS
 
-    opts = dict(CSV_READ_OPTIONS, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
+    opts = dict(CSV_ROUND_TRIP_OPTIONS, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
     if current_version(spark, path) is not None:
         return read_published(spark, path, LOG_TABLE, "csv", EVENT_LOG_SCHEMA, opts)
     return spark.read.options(**opts).schema(EVENT_LOG_SCHEMA).csv(path)
