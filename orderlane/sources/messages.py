@@ -9,8 +9,12 @@ from orderlane.sources.tables import read_table
 
 
 def read_event_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``event_messages`` table with its declared schema; fails when absent."""
-    return read_table(spark, folder, "event_messages", MESSAGE_SCHEMA)
+    """The ``event_messages`` table with its declared schema; fails when absent.
+
+    Every message carries JSON text to check and parse, so a table stored in
+    very few row groups is spread over more tasks first.
+    """
+    return read_table(spark, folder, "event_messages", MESSAGE_SCHEMA, spread_small=True)
 
 
 LOG_TABLE = "event_log"

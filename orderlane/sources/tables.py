@@ -43,11 +43,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
-    """Read one table. Listing the files happens now, so a missing table fails at once."""
+def read_table(spark: SparkSession, folder: str, name: str, schema=None, spread_small: bool = False) -> DataFrame:
+    """Read one table. Listing the files happens now, so a missing table fails at once.
+
+    ``spread_small`` spreads a table whose files offer very few splits (see
+    :func:`spread`); worth it where each row is costly to parse.
+    """
     df = spark.read.parquet(table_path(folder, name))
     df = conform(df, schema) if schema is not None else df
-    return spread(df)
+    return spread(df) if spread_small else df
 
 
 def read_export_tables(spark: SparkSession, folder: str, names=EXPORT_TABLES) -> dict[str, DataFrame]:
