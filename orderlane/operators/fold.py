@@ -1,6 +1,6 @@
 """The order-state fold.
 
-The reference behaviour is a per-event upsert: each event either keeps the
+Order state follows per-event upsert rules: each event either keeps the
 first non-NULL value of a column, overwrites with the latest value, or sets a
 milestone time. Every such rule is a first or last value under the order of
 events, so the whole upsert becomes one ``groupBy(order_id)`` aggregate.

@@ -1,5 +1,5 @@
 -- uses: delivery_features, daily_created, daily_delivered
--- The reference report's shape: both day counts full-joined, zero-filled, NULL day dropped.
+-- Both day counts full-joined, zero-filled, with the NULL day dropped.
 SELECT coalesce(c.event_date, d.event_date) AS event_date,
        coalesce(c.orders_created, 0) AS orders_created,
        coalesce(d.orders_delivered, 0) AS orders_delivered,

@@ -135,17 +135,11 @@ def fan_out_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_reports(spark: SparkSession, folder: str, interval_seconds: float = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Reports refreshed from committed state while the stream runs; returns the final daily table."""
-    refresher = ReportRefresher("", interval_seconds)
-    reports_root: dict[str, str] = {}
-
-    def on_commit(table: OrderStateTable, batch_id: int) -> None:
-        refresher.folder = reports_root["out"]
-        refresher(table, batch_id)
-
-    reports_root["out"] = work_folder(spark, "refresh-reports")
-    _, table = _ingest_state(spark, folder, "refresh-state", on_commit=on_commit)
+    out = work_folder(spark, "refresh-reports")
+    refresher = ReportRefresher(out, interval_seconds)
+    _, table = _ingest_state(spark, folder, "refresh-state", on_commit=refresher)
     refresher.finish(table)
-    return read_published(spark, f"{reports_root['out']}/published", "daily_kpi").drop("version")
+    return read_published(spark, f"{out}/published", "daily_kpi").drop("version")
 
 
 def upsert_order_state(spark: SparkSession, folder: str, split_seq: int | None = None) -> DataFrame:

@@ -60,7 +60,7 @@ def compare(df, folder: str, sql: str, ignore=CLOCK_COLUMNS) -> None:
     d_cols, d_rows = duckdb_rows(folder, sql)
     keep = [c for c in s_cols if c not in ignore]
     missing = [c for c in keep if c not in d_cols]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"DuckDB result lacks columns {missing}"
     si = [s_cols.index(c) for c in keep]
     di = [d_cols.index(c) for c in keep]
     left = Counter(tuple(_norm(r[i]) for i in si) for r in s_rows)
@@ -68,6 +68,6 @@ def compare(df, folder: str, sql: str, ignore=CLOCK_COLUMNS) -> None:
     only_spark = list((left - right).elements())[:5]
     only_ref = list((right - left).elements())[:5]
     assert left == right, (
-        f"{sum(left.values())} spark rows vs {sum(right.values())} reference rows\n"
-        f"columns {keep}\nonly in spark: {only_spark}\nonly in reference: {only_ref}"
+        f"{sum(left.values())} spark rows vs {sum(right.values())} DuckDB rows\n"
+        f"columns {keep}\nonly in spark: {only_spark}\nonly in DuckDB: {only_ref}"
     )
