@@ -47,7 +47,8 @@ def is_single_json_object(text: Column | str) -> Column:
     """
     text = _col(text)
     wrapped_length = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(wrapped_length == 1, F.lit(False)) & F.ltrim(text).startswith("{")
+    braced = text.rlike(r"^\s*\{[\s\S]*\}\s*\z")
+    return braced & F.coalesce(wrapped_length == 1, F.lit(False))
 
 
 def payload_struct(text: Column | str) -> Column:

@@ -22,6 +22,8 @@ from orderlane.streaming.state_tables import (
     OrderStateTable,
     attempt_part,
     batch_tag,
+    commit_attempt,
+    committed_parts,
     merge_messages,
     one_attempt_per_tag,
 )
@@ -70,8 +72,9 @@ def stream_event_log(spark: SparkSession, folder: str, rows_per_file: int | None
     out = f"{replay.work}/delivered"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write \
-            .parquet(f"{out}/part={attempt_part(batch_tag(batch_id))}")
+        part = attempt_part(batch_tag(batch_id))
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(f"{out}/part={part}")
+        commit_attempt(spark, f"{out}_commits", part)
 
     def run() -> None:
         q = (replay.stream().writeStream.option("checkpointLocation", f"{replay.work}/checkpoint")
@@ -79,7 +82,7 @@ def stream_event_log(spark: SparkSession, folder: str, rows_per_file: int | None
         drain(q)
 
     _in_two_runs(replay, run)
-    delivered = one_attempt_per_tag(spark.read.parquet(out))
+    delivered = one_attempt_per_tag(spark.read.parquet(out), committed_parts(spark, f"{out}_commits"))
     return delivered.select(*[f.name for f in MESSAGE_SCHEMA.fields], "batch_id")
 
 

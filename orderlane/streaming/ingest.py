@@ -31,6 +31,8 @@ from orderlane.streaming.state_tables import (
     TimelineTable,
     attempt_part,
     batch_tag,
+    commit_attempt,
+    committed_parts,
     one_attempt_per_tag,
 )
 
@@ -90,6 +92,7 @@ def start_state_consumer(stream: DataFrame, folder: str, checkpoint: str, on_com
             "payload_json",
         )
         table.apply(events, tag, dedup_against_archive=False, staged=True)
+        commit_attempt(spark, f"{folder}/commits", part)
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact()
         if on_commit is not None:
@@ -121,6 +124,7 @@ def start_timeline_consumers(stream: DataFrame, folder: str, checkpoint: str, av
             "received_seq", "event_id", F.col("event_time_ts").alias("event_time"), "event_type", "order_id",
             "payload_json", F.current_timestamp().alias("consumed_at"),
         ).write.parquet(f"{folder}/feed/part={part}")
+        commit_attempt(spark, f"{folder}/commits", part)
 
     def fold_timeline(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
@@ -146,25 +150,36 @@ def start_timeline_consumers(stream: DataFrame, folder: str, checkpoint: str, av
 def start_inbox(stream: DataFrame, folder: str, checkpoint: str, consumer: str, available_now: bool = True):
     """One consumer's inbox: every accepted message it receives, redeliveries included."""
 
+    spark = stream.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        part = attempt_part(batch_tag(batch_id))
         checked = check_messages(batch).filter(F.col("reject_reason").isNull())
         checked.select("received_seq", "event_id", F.lit(consumer).alias("consumer"),
                        F.lit(batch_id).cast("bigint").alias("batch_id")) \
-            .write.parquet(f"{folder}/{consumer}/part={attempt_part(batch_tag(batch_id))}")
+            .write.parquet(f"{folder}/{consumer}/part={part}")
+        commit_attempt(spark, f"{folder}/{consumer}_commits", part)
 
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
+def _committed(spark: SparkSession, table: str, commits: str) -> DataFrame:
+    return one_attempt_per_tag(spark.read.parquet(table), committed_parts(spark, commits)).drop("part")
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return one_attempt_per_tag(spark.read.parquet(f"{folder}/feed")).drop("part")
+    """The live feed: every accepted message of every committed batch, redeliveries kept."""
+    return _committed(spark, f"{folder}/feed", f"{folder}/commits")
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return one_attempt_per_tag(spark.read.parquet(f"{folder}/quarantine")).drop("part")
+    """Rejected messages with their reason."""
+    return _committed(spark, f"{folder}/quarantine", f"{folder}/commits")
 
 
 def read_inbox(spark: SparkSession, folder: str, consumer: str) -> DataFrame:
-    return one_attempt_per_tag(spark.read.parquet(f"{folder}/{consumer}")).drop("part")
+    """The accepted messages one consumer received."""
+    return _committed(spark, f"{folder}/{consumer}", f"{folder}/{consumer}_commits")
 

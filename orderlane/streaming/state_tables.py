@@ -63,10 +63,26 @@ def _part_values(df: DataFrame) -> list[str]:
     return sorted(values)
 
 
-def one_attempt_per_tag(df: DataFrame) -> DataFrame:
-    """Keep the rows of one complete attempt per batch tag (attempts of a tag are equal)."""
+def commit_attempt(spark: SparkSession, commits: str, part: str) -> None:
+    """Record that every output of one batch attempt is written (one small appended file)."""
+    spark.createDataFrame([(part,)], "part string").write.mode("append").parquet(commits)
+
+
+def committed_parts(spark: SparkSession, commits: str) -> set[str]:
+    df = _read_or_none(spark, commits)
+    return set() if df is None else {r.part for r in df.collect()}
+
+
+def one_attempt_per_tag(df: DataFrame, committed: set[str] | None = None) -> DataFrame:
+    """Keep the rows of one attempt per batch tag (complete attempts of a tag are equal).
+
+    With ``committed`` only attempts recorded by :func:`commit_attempt` count,
+    so an attempt cut short by a failure is never read.
+    """
     chosen: dict[str, str] = {}
     for value in _part_values(df):
+        if committed is not None and value not in committed:
+            continue
         tag = value.rpartition("-")[0] or value
         chosen[tag] = max(chosen.get(tag, value), value)
     return df.filter(F.col("part").isin(sorted(chosen.values())))
@@ -135,9 +151,15 @@ class OrderStateTable:
         return _read_or_none(self.spark, f"{self.path}/archive")
 
     def archive_view(self) -> DataFrame | None:
-        """The archive with one row per event id."""
+        """The archive with one row per event id, the first-arriving copy.
+
+        Attempts cut short hold a subset of correct rows, so keeping the first
+        row per event id over every attempt is exact.
+        """
+        from orderlane.operators.validate import first_copies
+
         raw = self.archive()
-        return None if raw is None else one_attempt_per_tag(raw).drop("part")
+        return None if raw is None else first_copies(raw.drop("part"))
 
     def _live_fragments(self) -> tuple[DataFrame | None, list[str]]:
         deltas = _read_or_none(self.spark, f"{self.path}/deltas")
@@ -180,11 +202,16 @@ class TimelineTable:
         self.path = path.rstrip("/")
 
     def apply(self, events: DataFrame, tag: str) -> None:
-        timeline_entries(events).write.parquet(f"{self.path}/entries/part={attempt_part(tag)}")
+        part = attempt_part(tag)
+        timeline_entries(events).write.parquet(f"{self.path}/entries/part={part}")
+        commit_attempt(self.spark, f"{self.path}/commits", part)
 
     def entries(self) -> DataFrame | None:
         df = _read_or_none(self.spark, f"{self.path}/entries")
-        return None if df is None else one_attempt_per_tag(df).select("order_id", "event")
+        if df is None:
+            return None
+        committed = committed_parts(self.spark, f"{self.path}/commits")
+        return one_attempt_per_tag(df, committed).select("order_id", "event")
 
     def current(self) -> DataFrame:
         entries = self.entries()

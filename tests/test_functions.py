@@ -47,6 +47,10 @@ def test_single_json_object(spark):
         "null": False,
         "": False,
         '{"a": 1},{"b": 2}': False,
+        '{"a": 1}]': False,
+        '{"a": [1, 2]}': True,
+        '{"a": "}{"}': True,
+        '\n{"a": 1}\r\n': True,
     }
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.ok for r in df.select("s", is_single_json_object("s").alias("ok")).collect()}

@@ -49,3 +49,16 @@ def test_upsert_is_idempotent_for_any_split(spark):
     seqs = read_event_messages(spark, folder).agg(F.min("received_seq"), F.max("received_seq")).first()
     for split in (seqs[0] - 1, (seqs[0] + seqs[1]) // 2, seqs[1] + 1):
         assert _rows(streams.upsert_order_state(spark, folder, split)) == expected
+
+
+def test_only_committed_attempts_are_read(spark, scratch_dir):
+    from orderlane.streaming.state_tables import commit_attempt, committed_parts, one_attempt_per_tag
+
+    root = f"{scratch_dir}/sink"
+    good = "b000000000001-aaaaaaaa"
+    cut_short = "b000000000001-ffffffff"
+    spark.createDataFrame([(1,), (2,)], "received_seq long").write.parquet(f"{root}/feed/part={good}")
+    spark.createDataFrame([(1,)], "received_seq long").write.parquet(f"{root}/feed/part={cut_short}")
+    commit_attempt(spark, f"{root}/commits", good)
+    rows = one_attempt_per_tag(spark.read.parquet(f"{root}/feed"), committed_parts(spark, f"{root}/commits"))
+    assert sorted(r.received_seq for r in rows.collect()) == [1, 2]
