@@ -42,12 +42,13 @@ def is_single_json_object(text: Column | str) -> Column:
 
     Wrapping the text in brackets turns "one value and nothing after it" into
     "an array of length one", which the JSON parser checks in one streaming
-    pass; the first character tells that the value is an object. NULL text
-    gives NULL.
+    pass; the first and last non-blank characters tell that the value is an
+    object. NULL text gives NULL.
     """
     text = _col(text)
     wrapped_length = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    braced = text.rlike(r"^\s*\{[\s\S]*\}\s*\z")
+    bare = F.btrim(text, F.lit(" \t\n\r\f\u000b"))
+    braced = bare.startswith("{") & bare.endswith("}")
     return braced & F.coalesce(wrapped_length == 1, F.lit(False))
 
 
