@@ -48,8 +48,11 @@ def _first_copies_stream(stream: DataFrame, keep_rejected: bool) -> DataFrame:
     )
     if not keep_rejected:
         checked = checked.filter(accepted)
+    # The state store keeps this row for every event id; the arrival time and the raw time
+    # text are only kept for rejected messages, which the quarantine stores as received.
     row = F.struct(
-        F.col("received_seq"), F.col("received_at"), F.col("event_id"), F.col("event_time"),
+        F.col("received_seq"), F.when(~accepted, F.col("received_at")).alias("received_at"), F.col("event_id"),
+        F.when(~accepted, F.col("event_time")).alias("event_time"),
         F.col("event_time_ts"), F.col("event_type"), F.col("order_id"), F.col("payload_json"),
         F.col("reject_reason"),
     )

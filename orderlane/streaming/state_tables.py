@@ -140,7 +140,11 @@ class OrderStateTable:
         if frags is None:
             return None
         tag = merge_tag()
-        fold(frags).write.parquet(f"{self.path}/base/part={tag}")
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # Range-partitioned by order id, so each file covers one key range and a lookup by
+        # id skips the other files and row groups by their min/max statistics.
+        fold(frags).repartitionByRange(parts, "order_id").sortWithinPartitions("order_id") \
+            .write.parquet(f"{self.path}/base/part={tag}")
         manifest = self.spark.createDataFrame([(tag, t) for t in covered], "base string, delta string")
         manifest.write.mode("append").parquet(f"{self.path}/base_manifest")
         return tag

@@ -2,6 +2,7 @@
 
 Messages are generated with redeliveries, NULL payload values, unknown types
 and reviews; the order of folding and the split into batches must not matter.
+All generated ids and payloads are made up for the test.
 """
 
 from __future__ import annotations

@@ -1,4 +1,7 @@
-"""Column functions on hand-made rows, including odd ones."""
+"""Column functions on hand-made rows, including odd ones.
+
+Every id, message and payload below is made up for the test.
+"""
 
 from __future__ import annotations
 
