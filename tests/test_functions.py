@@ -8,8 +8,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from orderlane.functions import display_label, event_status, is_single_json_object, parse_time, status_rank
 from orderlane.operators.validate import decode_events, reject_invalid_events
 from orderlane.schemas import MESSAGE_SCHEMA

@@ -59,3 +59,17 @@ def test_lookup_filter_reaches_the_state_scan(spark, capsys, scratch_dir):
 def test_summary_aggregates_partially_before_its_single_task(spark, capsys):
     plan = plan_text(messages.kpi_summary(spark, data_dir("sf0.001")), capsys)
     assert "partial_count" in plan
+
+
+def _exchanges(plan: str) -> int:
+    return sum(1 for line in plan.splitlines() if line.startswith("(") and " Exchange" in line
+               and "BroadcastExchange" not in line)
+
+
+def test_shuffle_counts(spark, capsys):
+    # Spreading the single-row-group input, de-duplicating by event id and folding by order id.
+    state_plan = plan_text(messages.order_state(spark, data_dir("sf0.001")), capsys)
+    assert 2 <= _exchanges(state_plan) <= 3
+    # Plus one aggregate by day and the newest-first sort.
+    daily_plan = plan_text(messages.daily_kpi(spark, data_dir("sf0.001")), capsys)
+    assert _exchanges(daily_plan) <= 5
