@@ -145,3 +145,13 @@ def refresh_delivery_reports(spark: SparkSession, folder: str, out: str | None =
     out = out or work_folder(spark, "reports")
     refresh_once(_message_state(spark, folder), out)
     return read_published(spark, f"{out}/published", "daily_kpi").drop("version")
+
+
+def report_loop(spark: SparkSession, state_folder: str, out: str, checkpoint: str,
+                interval_seconds: float = 120):
+    """The report job's loop option: re-run :func:`refresh_once` whenever the state table at
+    ``state_folder`` gains committed batches, at most once per ``interval_seconds``
+    (default 120). Returns the running streaming query; stop it to end the loop."""
+    from orderlane.streaming.refresh import refresh_on_change
+
+    return refresh_on_change(spark, state_folder, out, checkpoint, interval_seconds=interval_seconds)
