@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from orderlane.streaming.state_tables import OrderStateTable
 
@@ -57,6 +58,13 @@ def refresh_on_change(spark: SparkSession, state_folder: str, out: str, checkpoi
     from orderlane.plans.publishing import refresh_once
 
     table = OrderStateTable(spark, state_folder)
+    if table.fragments() is None:
+        # A table that has not applied a batch yet gets an empty one, so the watched folder exists.
+        from orderlane.schemas import EVENT_LOG_SCHEMA
+        from orderlane.streaming.state_tables import merge_tag
+
+        empty = spark.createDataFrame([], EVENT_LOG_SCHEMA).withColumn("received_seq", F.lit(None).cast("bigint"))
+        table.apply(empty, merge_tag(), dedup_against_archive=False)
     sample = spark.read.parquet(f"{state_folder}/deltas")
     changes = spark.readStream.schema(sample.schema).parquet(f"{state_folder}/deltas")
 

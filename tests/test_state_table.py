@@ -50,3 +50,14 @@ def test_report_loop_refreshes_from_committed_state(spark, scratch_dir):
     published = read_published(spark, f"{out}/published", "daily_kpi")
     expected = R.daily_kpi(R.delivery_features(order_state(messages)))
     assert _rows(published) == _rows(expected)
+
+
+def test_report_loop_starts_on_an_empty_table(spark, scratch_dir):
+    from orderlane.sources.published import current_version
+    from orderlane.streaming.refresh import refresh_on_change
+    from orderlane.streaming.replay import drain
+
+    table = OrderStateTable(spark, f"{scratch_dir}/state")
+    drain(refresh_on_change(spark, table.path, f"{scratch_dir}/reports", f"{scratch_dir}/ckpt", available_now=True))
+    assert table.current().count() == 0
+    assert current_version(spark, f"{scratch_dir}/reports/published") is None
