@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 START, UNKNOWN = 0, 1
 CHUNK = 256
 BLOCK_BYTES = 1 << 21
-MOST_STATES = 400_000
+MOST_STATES = 250_000
 #: A cell holds the next state and the change in tokens, shifted to be positive.
 SHIFT, ZERO = 6, 32
 #: The parts that are not letters: contractions, single digits, runs of other signs.
@@ -129,7 +129,7 @@ class Transducer:
                 row, col = divmod(cell, self.cells.shape[1])
                 self.cells[row, col] = self._step(row, self.symbol[col])
                 if len(self.states) > len(self.cells):
-                    self.cells = np.pad(self.cells, ((0, len(self.cells)), (0, 0)), constant_values=-1)
+                    self.cells = np.pad(self.cells, ((0, len(self.cells) // 4), (0, 0)), constant_values=-1)
             found = self.cells.ravel().take(at)
         return found
 
