@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlane.llm.storage import stored
+
 BITS, PARTS = 64, 8
 #: The rotation and the radius are learned from at most this many vectors, picked by a hash of their ids.
 SAMPLE, SAMPLE_QUERIES = 10_000, 400
@@ -129,7 +131,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id_col: str = "vec_id",
     rows = rows.filter(F.size("vector") == sizes["size"])
     total = rows.count()
     shards = -(-total // SHARD_ROWS)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
+    sample = stored(rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE), "vector-sample").toArrow()
     codes = _fit(_matrix(sample["vector"].combine_chunks()), k)
     asked = vectors.filter(queries)
     asked = _usable(asked, id_col, vector_col).filter(F.size("vector") == sizes["size"])
