@@ -12,16 +12,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlane.llm.storage import stored
 from orderlane.llm.word_hashes import NOT_ALPHANUMERIC, hashed_words, prefix_hashes, text_bytes
 
 #: The classifiers learn from at most this many labelled documents, picked by a hash of their ids.
 MOST_LABELLED = 10_000
-BITS = 22
+BITS = 20
 PREFIXES = (6, 7)
 SELECTED = 400
 #: A selected word must tell the classes apart at least this well (likelihood ratio statistic).
@@ -147,17 +147,16 @@ def train_classifiers(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 def with_evidence(docs: DataFrame, classifiers: list[Classifier], text_col: str = "text", name: str = "bad") -> DataFrame:
     """``docs`` with the probability that a document is junk or toxic, by its whole text alone."""
 
-    @F.pandas_udf("double")
-    def evidence(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def evidence(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         wanted = np.zeros(1 << BITS, bool)
         wanted[np.concatenate([c.words for c in classifiers])] = True
-        for texts in parts:
-            column = pa.array(texts, pa.string(), from_pandas=True)
+        for column in parts:
             row, word, count = _counted(*_word_features(column, wanted))
             signs, good = _signs(column), np.ones(len(column))
             for c in classifiers:
                 good /= 1 + np.exp(np.clip(c.features(len(column), row, word, count, signs) @ c.weights, -30, 30))
-            yield pd.Series(1 - good)
+            yield pa.array(1 - good)
 
     return docs.withColumn(name, evidence(F.col(text_col).cast("string")))
 
@@ -190,6 +189,8 @@ def with_site_rates(scored: DataFrame, site: Column, section: Column, name: str
     sites = sites.select("__site", _shrunk(sites, F.lit(overall), _strength(sites, F.lit(overall))).alias("site_rate"))
     sections = sections.join(sites, "__site")
     sections = sections.select("__site", "__section", "site_rate", _shrunk(sections, F.col("site_rate"), _strength(sections, F.col("site_rate"))).alias("section_rate"))
+    # As a table of known size, the rates can travel to the documents instead of the other way round.
+    sections = stored(sections, "section-rates")
     odds = lambda p: F.log(p / (1 - p))
     own = F.least(F.greatest(F.col(name), F.lit(1e-9)), F.lit(1 - 1e-9))
     total = odds(own) + odds(F.col("section_rate")) - float(np.log(overall / (1 - overall)))
