@@ -14,20 +14,20 @@ from orderlane.llm.decontaminate import benchmark_leaks
 from orderlane.llm.packing import checksums, packed_sequences
 from orderlane.llm.queries import tokenizer_file
 from orderlane.llm.simhash import near_duplicates
-from orderlane.llm.storage import ROW, numbered, stored
-from orderlane.sources.tables import table_path
+from orderlane.llm.storage import ROW, numbered, small_batches, stored, text_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are neither junk nor toxic."""
     columns = docs.columns
-    classifiers = Q.train_classifiers(docs, spark.read.parquet(table_path(folder, "labels")))
+    classifiers = Q.train_classifiers(docs, text_table(spark, folder, "labels"))
     scored = stored(Q.with_evidence(docs, classifiers, name="__bad"), "scored-documents")
     return Q.with_site_rates(scored, F.col("source"), F.col("lang"), "__bad").filter("probability < 0.5").select(*columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    small_batches(spark)
     rows = numbered(docs, "numbered-documents")
     copies = stored(near_duplicates(rows, ROW, words=3, radius=2).filter("id != component").select(F.col("id").alias(ROW)), "copies")
     return rows.join(copies, ROW, "left_anti").select(*docs.columns)
@@ -35,13 +35,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without benchmark items."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(table_path(folder, "benchmark")))
+    leaks = benchmark_leaks(docs, text_table(spark, folder, "benchmark"))
     leaked = stored(leaks.select(F.col("id").alias("doc_id")).distinct(), "leaked-documents")
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
+    small_batches(spark)
     return checksums(packed_sequences(docs, tokenizer_file("byte_bpe_50k.json"))).withColumnRenamed("id", "doc_id")
 
 
@@ -55,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``folder``."""
-    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs = text_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
