@@ -88,15 +88,20 @@ def _counted(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _fit(target: np.ndarray, row: np.ndarray, word: np.ndarray, count: np.ndarray, signs: np.ndarray, ridge: float = 1.0) -> Classifier:
     """Pick the words that tell the classes apart, then fit a logistic regression by Newton steps."""
     n, hits = len(target), int(target.sum())
-    inside = np.bincount(word[target[row] > 0], minlength=1 << BITS)
-    outside = np.bincount(word, minlength=1 << BITS) - inside
+    total = np.bincount(word, minlength=1 << BITS)
+    known = np.flatnonzero(total >= 5)  # rarer words cannot reach the least ratio
+    inside = np.bincount(word[target[row] > 0], minlength=1 << BITS)[known]
+    outside = total[known] - inside
     cells = [(inside, hits), (outside, n - hits)]
     share = (inside + outside) / max(n, 1)
     log = lambda a, b: np.where(a > 0, a * np.log(np.maximum(a, 1e-12) / np.maximum(b, 1e-12)), 0)
     ratio = 2 * sum(log(seen, share * size) + log(size - seen, (1 - share) * size) for seen, size in cells)
     best = np.argsort(-ratio, kind="stable")[:SELECTED]
-    model = Classifier(np.sort(best[ratio[best] >= LEAST_RATIO]).astype(np.int32), np.zeros(0))
-    x = model.features(n, row, word, count, signs)
+    model = Classifier(np.sort(known[best[ratio[best] >= LEAST_RATIO]]).astype(np.int32), np.zeros(0))
+    wanted = np.zeros(1 << BITS, bool)
+    wanted[model.words] = True
+    own = wanted[word]
+    x = model.features(n, row[own], word[own], count[own], signs)
     w = np.zeros(x.shape[1])
     w[-1] = np.log((hits + 0.5) / (n - hits + 0.5))
     penalty = np.full(len(w), ridge)
@@ -136,11 +141,12 @@ def train_classifiers(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     rows = texts.mapInArrow(run, "quality int, toxic int, words binary, counts binary, signs binary").collect()
     words = [np.frombuffer(r["words"], np.int32) for r in rows]
     counts = [np.frombuffer(r["counts"], np.uint16) for r in rows]
-    row = np.repeat(np.arange(len(rows)), [len(w) for w in words])
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(w) for w in words])
     word = np.concatenate(words) if rows else np.zeros(0, np.int32)
-    count = np.concatenate(counts).astype(float) if rows else np.zeros(0)
+    count = np.concatenate(counts) if rows else np.zeros(0, np.uint16)
     signs = np.array([np.frombuffer(r["signs"], np.float32) for r in rows]).reshape(len(rows), COUNTED)
     targets = [np.array([r["quality"] == 0 for r in rows], float), np.array([r["toxic"] == 1 for r in rows], float)]
+    del rows, words, counts
     return [_fit(t, row, word, count, signs) for t in targets]
 
 
