@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlane.llm.html_blocks import Block, blocks
+from orderlane.llm.storage import stored
 
 #: Elements that hold an article, and what surrounds or interrupts one.
 ARTICLE = ("article", "main", "div class=content", "div class=post-body", "div id=main-content", "div class=entry-content",
@@ -145,8 +146,8 @@ def train_chain(pages: list[tuple[list[Block], list[bool]]], passes: int = PASSE
 def train_on(pages: DataFrame, body_col: str = "html") -> ChainModel:
     """A model trained on layouts filled with the blocks of at most ``SAMPLE_PAGES`` pages, picked by a hash."""
     body = F.col(body_col).cast("string")
-    sample = pages.select(F.substring(body, 1, 20_000).alias("body"), F.xxhash64(body).alias("key")).filter("body IS NOT NULL").orderBy("key").limit(SAMPLE_PAGES)
-    texts = sorted({b.text for row in sample.select("body").collect() for b in blocks(row["body"])})
+    sample = pages.select(body.alias("body"), F.xxhash64(body).alias("key")).filter("body IS NOT NULL").orderBy("key").limit(SAMPLE_PAGES)
+    texts = sorted({b.text for row in stored(sample, "page-sample").select("body").collect() for b in blocks(row["body"])})
     return train_chain(list(labelled_pages(texts)))
 
 
