@@ -110,7 +110,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 def gathered_counts(counts: DataFrame) -> Counts:
     """What the tasks need of the counts: a bounded number of frequent words, and sums."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    top = counts.filter("ending >= 0").orderBy(F.desc("c"), "h").limit(COMMON).select("h", "ending", "c").toPandas()
+    top = stored(counts.filter("ending >= 0").orderBy(F.desc("c"), "h").limit(COMMON).select("h", "ending", "c"), "common-words").toPandas()
     h, c, ending = top["h"].to_numpy(np.int64).view(np.uint64), top["c"].to_numpy(np.int64), top["ending"].to_numpy(np.int64)
     units = np.where(np.arange(len(h)) < WORDS, np.arange(len(h)), END + 1 + ending)
     shared, kinds = np.zeros(ENDINGS), np.zeros(ENDINGS)
@@ -284,9 +284,10 @@ def trained(texts: DataFrame, rounds: int = 3, rate: float = 0.05) -> Model:
 
         part = texts.filter(F.pmod(F.xxhash64("row"), F.lit(rounds)) == k).select("units")
         sums = part.mapInArrow(run, "seen long, weights binary").rdd.map(lambda r: (r[0], np.frombuffer(r[1], np.float32).astype(np.float64)))
-        if sums.isEmpty():
+        add = lambda a, b: (a[0] + b[0], a[1] + b[1])
+        seen, flat = sums.treeAggregate((0, 0.0), add, add, depth=3)
+        if not seen:
             continue
-        seen, flat = sums.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
         cuts = np.cumsum([w.size for w in start.arrays()])[:-1]
         weights = [w.reshape(old.shape).astype(np.float32) for w, old in zip(np.split(flat / seen, cuts), start.arrays())]
         model = Model(start.place, *weights)
