@@ -71,7 +71,7 @@ def _bit_table(seeds: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()])], ["bits"])
 
     tables = seeds.select("seed").mapInArrow(run, "bits binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint8))
-    return tables.treeReduce(np.bitwise_or)
+    return np.zeros(1 << TABLE_BITS - 3, np.uint8) | tables.treeAggregate(np.uint8(0), np.bitwise_or, np.bitwise_or)
 
 
 def _passages(docs: DataFrame, table: np.ndarray, lengths: list[int], reach: int) -> DataFrame:
@@ -154,7 +154,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
         F.col(item_id_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("item_text")), "benchmark-items")
     seeds = stored(_item_seeds(items), "benchmark-seeds")
     sizes = seeds.agg(F.collect_set("words"), F.max("size")).first()
-    passages = stored(_passages(rows, _bit_table(seeds), sorted(sizes[0]), int(sizes[1] or 0)), "passages")
+    passages = stored(_passages(rows, _bit_table(seeds), sorted(sizes[0]) or [SEED_WORDS], int(sizes[1] or 0)), "passages")
     hits = passages.select("row", "passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
     total = docs.count()
     weights = hits.groupBy("seed").agg(F.count_distinct("row").alias("n")).select("seed", F.log1p(F.lit(float(total)) / F.col("n")).alias("weight"))

@@ -151,7 +151,7 @@ def encoded(texts: DataFrame, counts: Counts, carried: StructType) -> DataFrame:
             line = np.insert(unit, marks, END)
             offsets = np.concatenate([[0], marks + np.arange(1, n + 1)]) * 2
             own = unit < END
-            add = lambda mask: np.bincount(doc[mask], log[mask], minlength=n)
+            add = lambda mask: np.bincount(doc[mask], log[mask], minlength=n).astype(float)
             unseen = np.concatenate([[0], np.cumsum(np.bincount(doc[rare], minlength=n))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(size + 1), pa.array(np.bincount(doc[~rare], minlength=n)),
