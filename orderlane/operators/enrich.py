@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderlane.functions.times import parse_time
 from orderlane.operators.copies import COPIES, collapse_copies, expand_copies
 from orderlane.operators.ids import id_map
-from orderlane.operators.joins import broadcast_if_small
 from orderlane.operators.summaries import item_summary, payment_summary
 
 ENRICHED_COLUMNS = (
@@ -32,7 +31,7 @@ def translate_categories(products: DataFrame, categories: DataFrame, corrected:
         F.col("product_category_name").alias("__name"),
         F.col("product_category_name_english").alias("product_category_english"),
     ).dropDuplicates(["__name"])
-    joined = products.join(broadcast_if_small(lookup), F.col("product_category_name") == F.col("__name"), "left")
+    joined = products.join(lookup, F.col("product_category_name") == F.col("__name"), "left")
     english = F.col("product_category_english")
     if corrected:
         english = F.coalesce(english, F.col("product_category_name"))

@@ -18,7 +18,7 @@ from orderlane.functions.times import parse_time
 from orderlane.operators.copies import COPIES, collapse_copies, expand_copies
 from orderlane.operators.enrich import ENRICHED_COLUMNS, base_payload, enrich_distinct, with_readable_ids
 from orderlane.operators.ids import id_map, surrogate_id_map
-from orderlane.operators.ordering import attach_positions, first_rows, ntz_micros
+from orderlane.operators.ordering import attach_positions, ntz_micros
 from orderlane.schemas import (
     BASE_PAYLOAD_FIELDS,
     DELIVERED_TO_CUSTOMER,
@@ -251,8 +251,8 @@ def event_log_prefix(events: DataFrame, n: int = 1000) -> DataFrame:
         raise ValueError("n must not be negative")
     slim = events.select("event_id", "event_time", "event_type", "order_id")
     order = [ntz_micros(F.col("event_time"))] + log_order()[1:]
-    out = first_rows(slim, order, n, name="seq")
-    return out.select(F.col("seq").cast("bigint").alias("seq"), "event_id", "event_time", "event_type", "order_id")
+    out = attach_positions(slim, order, "seq")
+    return (out.filter(F.col("seq") <= n) if n else out).select("seq", "event_id", "event_time", "event_type", "order_id")
 
 
 def encode_events(log: DataFrame) -> DataFrame:

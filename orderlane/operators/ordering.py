@@ -68,19 +68,16 @@ def attach_positions(df: DataFrame, order_by: list[Column], name: str = "positio
     )
 
 
-def first_rows(df: DataFrame, order_by: list[Column], n: int, name: str = "rank",
-               small_limit: int = 100_000) -> DataFrame:
+def first_rows(df: DataFrame, order_by: list[Column], n: int, name: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order_by`` order with their 1-based rank.
 
-    Small ``n`` plans as a top-k (``TakeOrderedAndProject``); large ``n`` uses
-    :func:`attach_positions` so no single task holds the rows.
+    Meant for short lists such as a dashboard's: it plans as a top-k
+    (``TakeOrderedAndProject``). With ``n`` = 0 all rows are ranked.
     """
     if n < 0:
         raise ValueError("n must not be negative")
-    if 0 < n <= small_limit:
+    if n > 0:
         top = df.withColumn("__sort_key", F.struct(*order_by)).orderBy("__sort_key").limit(n)
         w = Window.orderBy("__sort_key")
         return top.withColumn(name, F.row_number().over(w)).drop("__sort_key")
-    ranked = attach_positions(df, order_by, name)
-    ranked = ranked.withColumn(name, F.col(name).cast("int"))
-    return ranked if n == 0 else ranked.filter(F.col(name) <= n)
+    return attach_positions(df, order_by, name).withColumn(name, F.col(name).cast("int"))

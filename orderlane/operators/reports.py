@@ -182,3 +182,20 @@ def published_sellers(seller_report: DataFrame, limit: int = PUBLISHED_SELLERS)
         "seller_id", "delivered_orders", "late_deliveries",
         F.coalesce(F.col("avg_delivery_days"), F.lit(0.0)).alias("avg_delivery_days"),
     )
+
+
+def seller_shipping_lag(state: DataFrame) -> DataFrame:
+    """Per seller, orders handed to a carrier after approval times are known, and the mean hours in between."""
+    hours = F.timestamp_diff("SECOND", F.col("order_approved_at"), F.col("order_delivered_carrier_date")) / F.lit(3600.0)
+    both = state.filter(F.col("order_approved_at").isNotNull() & F.col("order_delivered_carrier_date").isNotNull())
+    return both.groupBy(F.coalesce("seller_id", F.lit("")).alias("seller_id")).agg(
+        F.count(F.lit(1)).alias("handed_over_orders"), F.avg(hours).alias("avg_shipping_hours"))
+
+
+def overdue_orders(corrected_state: DataFrame, as_of: DataFrame) -> DataFrame:
+    """Orders still undelivered past their estimate at the one time in ``as_of``, with the calendar days overdue."""
+    late = corrected_state.join(F.broadcast(as_of.select(F.col("as_of"))), F.col("order_estimated_delivery_date") < F.col("as_of"))
+    waiting = F.col("order_delivered_customer_date").isNull() & ~F.col("status").eqNullSafe("TERMINATED")
+    return late.filter(waiting).select(
+        "order_id", "seller_id", "customer_state", "status", "order_estimated_delivery_date", "order_delivered_carrier_date",
+        F.datediff("as_of", "order_estimated_delivery_date").alias("days_overdue"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlane.operators.fold import fold_events
-from orderlane.operators.ordering import first_rows
+from orderlane.operators.ordering import attach_positions
 from orderlane.operators.validate import accepted_events, accepted_messages, first_copies
 
 
@@ -28,20 +28,13 @@ def order_payment_review(messages: DataFrame) -> DataFrame:
     return order_state(messages).select("order_id", "payment_type", "payment_value", "review_score")
 
 
-# Largest prefix cut found with a top-k; longer prefixes use distributed positions.
-PREFIX_TOP_K_LIMIT = 1_000_000
-
-
 def state_after_prefix(messages: DataFrame, n: int = 1000) -> DataFrame:
     """Order state as it stood after the first ``n`` messages by arrival (0 means all)."""
     if n < 0:
         raise ValueError("n must not be negative")
     if n == 0:
         return order_state(messages)
-    if n <= PREFIX_TOP_K_LIMIT:
-        first = messages.select("received_seq").orderBy("received_seq").limit(n)
-    else:
-        first = first_rows(messages.select("received_seq"), [F.col("received_seq")], n).select("received_seq")
+    first = attach_positions(messages.select("received_seq"), [F.col("received_seq")]).filter(F.col("position") <= n)
     cutoff = first.agg(F.max("received_seq").alias("__cut"))
     return order_state(messages.join(F.broadcast(cutoff), F.col("received_seq") <= F.col("__cut")).drop("__cut"))
 

@@ -16,8 +16,8 @@ def money(c):
 
 
 def money_sum(c):
-    """Sum of amounts to two decimals, 0 when every value is NULL."""
-    return F.coalesce(F.sum(money(c)), F.lit(0)).cast(MONEY)
+    """Sum of amounts, rounded once to two decimals; 0 when every value is NULL."""
+    return F.coalesce(F.round(F.sum(c.cast("decimal(38,10)")), 2), F.lit(0)).cast(MONEY)
 
 
 def payment_summary(payments: DataFrame) -> DataFrame:

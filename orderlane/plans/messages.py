@@ -215,3 +215,16 @@ def arrival_health(spark: SparkSession, folder: str) -> DataFrame:
     from orderlane.operators.monitoring import arrival_health as health
 
     return health(_messages(spark, folder))
+
+
+def seller_shipping_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller, the mean hours from payment approval to carrier hand-off."""
+    return R.seller_shipping_lag(_state(spark, folder))
+
+
+def overdue_orders(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Undelivered orders past their estimate at ``as_of`` (default: when the newest order was created)."""
+    created = V.accepted_events(_messages(spark, folder)).filter(F.col("event_type") == "ORDER_CREATED")
+    newest = created.agg(F.max("event_time").alias("as_of")) if as_of is None else spark.range(1).select(
+        F.lit(as_of).cast("timestamp_ntz").alias("as_of"))
+    return R.overdue_orders(_state(spark, folder, corrected=True), newest)

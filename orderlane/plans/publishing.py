@@ -92,9 +92,9 @@ def export_reports(reports: dict[str, DataFrame], folder: str) -> str:
     """Write the three reports as headed CSV exports, one new version replacing the earlier one.
 
     The seller export is uncapped and keeps NULL averages empty. Each export
-    is one file, since reports have one row per day, seller or order.
+    has as many files as tasks wrote it.
     """
-    return publish({name: reports[name].coalesce(1) for name in REPORT_EXPORTS}, folder, "csv", CSV_WRITE_OPTIONS)
+    return publish({name: reports[name] for name in REPORT_EXPORTS}, folder, "csv", CSV_WRITE_OPTIONS)
 
 
 def read_seller_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,16 +108,16 @@ def publish_reports(reports: dict[str, DataFrame], folder: str) -> str:
                     "seller_performance": R.published_sellers(reports["seller_performance"])}, folder)
 
 
-def refresh_once(state: DataFrame, folder: str) -> None:
-    """One report run over a state snapshot: export the three reports and publish two of them.
-
-    The snapshot is written once first, so the three reports read it without
-    recomputing the fold.
-    """
-    spark = state.sparkSession
+def reports_from_snapshot(state: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """The reports over a snapshot of the state, written once, so that the fold runs once for all of them."""
     snapshot = f"{folder}/snapshots/{uuid.uuid4().hex[:12]}"
     R.scan_order_state(state).write.parquet(snapshot)
-    reports = report_frames(spark.read.parquet(snapshot))
+    return report_frames(state.sparkSession.read.parquet(snapshot))
+
+
+def refresh_once(state: DataFrame, folder: str) -> None:
+    """One report run over a state snapshot: export the three reports and publish two of them."""
+    reports = reports_from_snapshot(state, folder)
     export_reports(reports, f"{folder}/exports")
     publish_reports(reports, f"{folder}/published")
 
@@ -130,13 +130,13 @@ def _message_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_reports_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or work_folder(spark, "exports")
-    export_reports(report_frames(_message_state(spark, folder)), out)
+    export_reports(reports_from_snapshot(_message_state(spark, folder), out), out)
     return read_seller_export(spark, out)
 
 
 def publish_reports_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or work_folder(spark, "published")
-    publish_reports(report_frames(_message_state(spark, folder)), out)
+    publish_reports(reports_from_snapshot(_message_state(spark, folder), out), out)
     return read_published(spark, out, "seller_performance").drop("version")
 
 

@@ -55,7 +55,7 @@ def read_export_csv(spark: SparkSession, folder: str, names=EXPORT_TABLES) -> di
     """
     frames = {}
     for name in names:
-        raw = spark.read.options(**CSV_READ_OPTIONS).csv(csv_path(folder, name))
+        raw = spark.read.options(**CSV_ROUND_TRIP_OPTIONS).csv(csv_path(folder, name))
         frames[name] = conform(raw, EXPORT_SCHEMAS[name])
     return frames
 

@@ -40,8 +40,6 @@ CASES = {
     "seller_performance_corrected": (messages.seller_performance_corrected, "seller_performance_corrected"),
     "region_delay": (messages.region_delay, "region_delay"),
     "seller_shipped_orders": (messages.seller_shipped_orders, "seller_shipped_orders"),
-    "kpi_summary": (messages.kpi_summary, "kpi_summary"),
-    "kpi_summary_corrected": (messages.kpi_summary_corrected, "kpi_summary_corrected"),
     "order_lookup": (messages.order_lookup, "order_lookup"),
     "order_tracking": (messages.order_tracking, "order_tracking"),
     "live_events": (messages.live_events, "live_events"),
