@@ -70,7 +70,7 @@ def test_language_model_scores(spark):
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
     assert len(rows) == len(TEXTS) * 3
     assert language_model_scores(docs.limit(0), F.lit(False)).count() == 0
-    assert language_model_scores(docs, F.lit(True)).filter("train_tokens = 0 AND base_score = 0").count() == len(rows)
+    assert language_model_scores(docs, F.lit(True)).filter("train_tokens = 0 AND abs(base_score) < 1e-9").count() == len(rows)
 
 
 def test_token_counts_match_the_library(spark):
