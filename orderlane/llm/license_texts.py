@@ -1,4 +1,12 @@
-"""Texts of common licenses and the one-line notices that stand for them."""
+"""Texts of common licenses, the headers they ask for, and the one-line notices that stand for them.
+
+Long texts are files in ``full_licenses``, named by license; what follows a ``~`` tells editions of
+one license apart. A text is also known without the advice that follows its terms, and with each
+postal address that the Free Software Foundation has had.
+"""
+
+import re
+from pathlib import Path
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -56,6 +64,65 @@ CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
 OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+_GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify
+it under the terms of the GNU {name} as published by
+the Free Software Foundation; {version}.
+
+This {work} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {name} for more details.
+
+You should have received a copy of the GNU {name}
+along with this {work}; if not, {where}"""
+
+_GNU_LICENSES = (
+    ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3"),
+)
+_FSF_ADDRESS = re.compile(r"51 Franklin St(?:reet)?,\s+Fifth\s+Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA")
+_FSF_ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA.",
+    "675 Mass Ave, Cambridge, MA 02139, USA", "<https://fsf.org/>",
+)
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _gnu_headers() -> list[tuple[str, str]]:
+    places = ["see <https://www.gnu.org/licenses/>.", *(f"write to the Free Software Foundation, Inc., {a}" for a in _FSF_ADDRESSES[:-1])]
+    versions = ("either version {} of the License, or (at your option) any later version", "version {} of the License", "either version {} of the License")
+    return [(license, _GNU_HEADER.format(work=work, name=name, version=v.format(number), where=where))
+            for license, name, number in _GNU_LICENSES for work in ("program", "library", "software", "file") for v in versions for where in places]
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    found = []
+    for file in sorted(Path(__file__).with_name("full_licenses").glob("*.txt")):
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for part in {text: None, terms: None, terms + end: None}:
+            found += [(file.stem.partition("~")[0], t) for t in dict.fromkeys(_FSF_ADDRESS.sub(a, part) for a in _FSF_ADDRESSES)]
+    return found
+
+
 #: License identifier and text; one license may have several texts.
 KNOWN_LICENSES = (
     ("MIT", _MIT_GRANT + "\n" + _WARRANTY),
@@ -71,4 +138,8 @@ KNOWN_LICENSES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("Apache-2.0", _APACHE_HEADER),
+    ("MPL-2.0", _MPL_HEADER),
+    *_gnu_headers(),
+    *_full_texts(),
 )

@@ -20,7 +20,7 @@ EQUIVALENT = {
     "non infringement": "noninfringement", "acknowledgement": "acknowledgment", "favour": "favor", "behaviour": "behavior",
     "organisation": "organization", "per cent": "percent", "http": "https", "v": "version",
 }
-COPYRIGHT_LINE = r"^\W*(?:copyright|\(c\)|©)\W*(?:copyright|\(c\)|©|\d|<|\[|by\b).*$|^\W*all rights reserved\W*$"
+COPYRIGHT_LINE = r"^\W*(?:copyright|\(c\)|©)\W*(?:copyright|\(c\)|©|\d|<|\[|\{|by\b).*$|^\W*all rights reserved\W*$"
 
 
 def _canonical_line(line: Column) -> Column:

@@ -9,12 +9,14 @@ import hashlib
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orderlane.llm import license_texts
 from orderlane.llm import quality as Q
 from orderlane.llm.decontaminate import benchmark_leaks
 from orderlane.llm.html_blocks import blocks
@@ -124,6 +126,17 @@ def test_licenses(spark):
     assert got == {(0, "MIT", True, 0), (2, "MIT", False, 1)}
 
 
+def test_full_licenses_and_headers(spark):
+    full = lambda name: (Path(license_texts.__file__).with_name("full_licenses") / f"{name}.txt").read_text("utf-8")
+    header = full("Apache-2.0").partition("[name of copyright owner]")[2]
+    notice = full("GPL-3.0").partition("<name of author>")[2].partition("Also add")[0]
+    old = full("GPL-2.0").replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")
+    texts = [full("Apache-2.0").replace("[yyyy] [name of copyright owner]", "2020 Someone"), "# Copyright 2020 Someone\n" + header.replace("\n", "\n# "),
+             full("GPL-3.0").partition("How to Apply")[0], "    Copyright (C) 2020  Someone\n" + notice, old, full("CC0-1.0"), full("MPL-2.0"), full("LGPL-2.1")]
+    got = {r["id"]: r["license"] for r in license_scan(documents(spark, texts), known_digests(spark)).filter("whole_text").collect()}
+    assert got == dict(enumerate(["Apache-2.0", "Apache-2.0", "GPL-3.0", "GPL-3.0", "GPL-2.0", "CC0-1.0", "MPL-2.0", "LGPL-2.1"]))
+
+
 def test_leaks_of_edited_items(spark):
     items = [(1, " ".join(RNG.choices(WORDS, k=30))), (2, "two words"), (3, None), (4, "")]
     edited = items[0][1].split()
