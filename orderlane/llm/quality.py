@@ -21,18 +21,21 @@ from orderlane.llm.word_hashes import NOT_ALPHANUMERIC, hashed_words, prefix_has
 
 #: The classifiers learn from at most this many labelled documents, picked by a hash of their ids.
 MOST_LABELLED = 10_000
-BITS = 20
 PREFIXES = (6, 7)
 SELECTED = 400
 #: A selected word must tell the classes apart at least this well (likelihood ratio statistic).
 LEAST_RATIO = 30.0
+#: Rarer words cannot reach the least ratio.
+LEAST_DOCUMENTS = 5
+#: Most other words are told from the selected ones by the first bits of their hashes.
+FILTER_BITS = 20
 SIGNS = np.array([b for b in range(33, 127) if not chr(b).isalnum()])
 COUNTED = len(SIGNS) + 2
 
 
 @dataclass
 class Classifier:
-    """Weights of the selected word features, of the counted signs, and the constant."""
+    """Weights of the selected word features (by their whole hashes, in order), of the counted signs, and the constant."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -64,44 +67,57 @@ def _signs(column: pa.Array) -> np.ndarray:
     return np.log1p(found * (1000 / np.maximum(np.diff(offsets), 200))[:, None])
 
 
-def _word_features(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and feature numbers of all words and word beginnings; of the ``wanted`` ones only, if given."""
-    rows, found = [], []
+def _word_features(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, hashes and counts of all words and word beginnings; of the ``wanted`` ones only, if given."""
+    rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    shift = np.uint64(64 - FILTER_BITS)
+    if wanted is not None:
+        near = np.zeros(1 << FILTER_BITS, bool)
+        near[wanted >> shift] = True
     for words in hashed_words(column, NOT_ALPHANUMERIC):
-        parts = [(slice(None), words.hash), *(prefix_hashes(words, n) for n in PREFIXES)]
-        for at, h in parts:
-            number = (h >> np.uint64(64 - BITS)).astype(np.int32)
+        for at, h in [(slice(None), words.hash), *(prefix_hashes(words, n) for n in PREFIXES)]:
             doc = words.doc[at]
             if wanted is not None:
-                keep = wanted[number]
-                doc, number = doc[keep], number[keep]
+                keep = np.flatnonzero(near[h >> shift])
+                keep = keep[np.isin(h[keep], wanted)]
+                doc, h = doc[keep], h[keep]
             rows.append(doc)
-            found.append(number)
-    return (np.concatenate(rows), np.concatenate(found)) if rows else (np.zeros(0, np.int64), np.zeros(0, np.int32))
+            found.append(h)
+    row, word = np.concatenate(rows), np.concatenate(found)
+    order = np.lexsort((word, row))
+    row, word = row[order], word[order]
+    first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (word[1:] != word[:-1])])[:len(row)])
+    return row[first], word[first], np.diff(np.append(first, len(row)))
 
 
-def _counted(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    key, count = np.unique(rows.astype(np.int64) << BITS | numbers, return_counts=True)
-    return key >> BITS, (key & (1 << BITS) - 1).astype(np.int32), count
+def _telling_words(texts: DataFrame) -> list[np.ndarray]:
+    """Hashes of the words that best tell junk, and toxic text, from the rest of the labelled ``texts``."""
 
-
-def _fit(target: np.ndarray, row: np.ndarray, word: np.ndarray, count: np.ndarray, signs: np.ndarray, ridge: float = 1.0) -> Classifier:
-    """Pick the words that tell the classes apart, then fit a logistic regression by Newton steps."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, word, _ = _word_features(batch.column(2))
+            word, at = np.unique(word, return_inverse=True)
+            sums = [np.bincount(at, np.asarray(column)[row], len(word)).astype(np.int64) for column in (batch.column(0), batch.column(1))]
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(np.bincount(at, minlength=len(word))), *map(pa.array, sums)], ["h", "n", "junk", "toxic"])
+
+    total, *hits = texts.agg(F.count("*"), F.coalesce(F.sum("junk"), F.lit(0)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    words = texts.select("junk", "toxic", "text").mapInArrow(run, "h long, n long, junk long, toxic long").groupBy("h").agg(
+        *(F.sum(c).alias(c) for c in ("n", "junk", "toxic"))).filter(F.col("n") >= LEAST_DOCUMENTS)
+    words = stored(words, "labelled-words")
+    log = lambda a, b: F.when(a > 0, a * F.log(a / b)).otherwise(0.0)
+    found = []
+    for name, size in zip(("junk", "toxic"), hits):
+        share = F.col("n") / max(total, 1)
+        cells = [(F.col(name), size), (F.col("n") - F.col(name), total - size)]
+        ratio = 2 * sum(log(seen, share * n) + log(n - seen, (1 - share) * n) for seen, n in cells)
+        best = words.select("h", ratio.alias("ratio")).filter(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("ratio"), "h").limit(SELECTED)
+        found.append(np.sort(np.array([r["h"] for r in best.collect()], np.int64).view(np.uint64)))
+    return found
+
+
+def _fit(target: np.ndarray, x: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """The weights of a logistic regression, by Newton steps."""
     n, hits = len(target), int(target.sum())
-    total = np.bincount(word, minlength=1 << BITS)
-    known = np.flatnonzero(total >= 5)  # rarer words cannot reach the least ratio
-    inside = np.bincount(word[target[row] > 0], minlength=1 << BITS)[known]
-    outside = total[known] - inside
-    cells = [(inside, hits), (outside, n - hits)]
-    share = (inside + outside) / max(n, 1)
-    log = lambda a, b: np.where(a > 0, a * np.log(np.maximum(a, 1e-12) / np.maximum(b, 1e-12)), 0)
-    ratio = 2 * sum(log(seen, share * size) + log(size - seen, (1 - share) * size) for seen, size in cells)
-    best = np.argsort(-ratio, kind="stable")[:SELECTED]
-    model = Classifier(np.sort(known[best[ratio[best] >= LEAST_RATIO]]).astype(np.int32), np.zeros(0))
-    wanted = np.zeros(1 << BITS, bool)
-    wanted[model.words] = True
-    own = wanted[word]
-    x = model.features(n, row[own], word[own], count[own], signs)
     w = np.zeros(x.shape[1])
     w[-1] = np.log((hits + 0.5) / (n - hits + 0.5))
     penalty = np.full(len(w), ridge)
@@ -117,7 +133,7 @@ def _fit(target: np.ndarray, row: np.ndarray, word: np.ndarray, count: np.ndarra
         w = w - size * step
         if np.abs(size * step).max() < 1e-4:
             break
-    return Classifier(model.words, w)
+    return w
 
 
 def train_classifiers(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[Classifier]:
@@ -125,29 +141,31 @@ def train_classifiers(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
     A null label counts as good or not toxic. Without labelled documents nothing is rejected.
     """
-    picked = labels.select(F.col(id_col).alias("id"), F.coalesce("quality", F.lit(1)).cast("int").alias("quality"), F.coalesce("toxic", F.lit(0)).cast("int").alias("toxic"))
+    picked = labels.select(F.col(id_col).alias("id"), (F.coalesce("quality", F.lit(1)) == 0).cast("int").alias("junk"), (F.coalesce("toxic", F.lit(0)) == 1).cast("int").alias("toxic"))
     picked = picked.filter("id IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(MOST_LABELLED)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(picked), "id").select("quality", "toxic", "text")
+    texts = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(picked), "id").select("junk", "toxic", "text"), "labelled-texts")
+    selected = _telling_words(texts)
+    wanted = np.unique(np.concatenate(selected))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, word, count = _counted(*_word_features(batch.column(2)))
+            row, word, count = _word_features(batch.column(2), wanted)
             cuts = np.searchsorted(row, np.arange(batch.num_rows + 1))
             signs = _signs(batch.column(2)).astype(np.float32)
-            packed = [[word[i:j].tobytes(), np.minimum(count[i:j], 65535).astype(np.uint16).tobytes(), s.tobytes()] for i, j, s in zip(cuts, cuts[1:], signs)]
+            packed = [[word[i:j].tobytes(), count[i:j].tobytes(), s.tobytes()] for i, j, s in zip(cuts, cuts[1:], signs)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(c, pa.binary()) for c in (zip(*packed) if packed else ([], [], [])))],
-                                             ["quality", "toxic", "words", "counts", "signs"])
-
-    rows = texts.mapInArrow(run, "quality int, toxic int, words binary, counts binary, signs binary").collect()
-    words = [np.frombuffer(r["words"], np.int32) for r in rows]
-    counts = [np.frombuffer(r["counts"], np.uint16) for r in rows]
-    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(w) for w in words])
-    word = np.concatenate(words) if rows else np.zeros(0, np.int32)
-    count = np.concatenate(counts) if rows else np.zeros(0, np.uint16)
+                                             ["junk", "toxic", "words", "counts", "signs"])
+
+    rows = texts.mapInArrow(run, "junk int, toxic int, words binary, counts binary, signs binary").collect()
+    word = np.frombuffer(b"".join(r["words"] for r in rows), np.uint64)
+    count = np.frombuffer(b"".join(r["counts"] for r in rows), np.int64)
+    row = np.repeat(np.arange(len(rows)), [len(r["words"]) // 8 for r in rows])
     signs = np.array([np.frombuffer(r["signs"], np.float32) for r in rows]).reshape(len(rows), COUNTED)
-    targets = [np.array([r["quality"] == 0 for r in rows], float), np.array([r["toxic"] == 1 for r in rows], float)]
-    del rows, words, counts
-    return [_fit(t, row, word, count, signs) for t in targets]
+    found = []
+    for name, words in zip(("junk", "toxic"), selected):
+        x = Classifier(words, np.zeros(0)).features(len(rows), row, word, count, signs)
+        found.append(Classifier(words, _fit(np.array([r[name] for r in rows], float), x)))
+    return found
 
 
 def with_evidence(docs: DataFrame, classifiers: list[Classifier], text_col: str = "text", name: str = "bad") -> DataFrame:
@@ -155,10 +173,9 @@ def with_evidence(docs: DataFrame, classifiers: list[Classifier], text_col: str
 
     @F.arrow_udf("double")
     def evidence(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        wanted = np.zeros(1 << BITS, bool)
-        wanted[np.concatenate([c.words for c in classifiers])] = True
+        wanted = np.unique(np.concatenate([c.words for c in classifiers]))
         for column in parts:
-            row, word, count = _counted(*_word_features(column, wanted))
+            row, word, count = _word_features(column, wanted)
             signs, good = _signs(column), np.ones(len(column))
             for c in classifiers:
                 good /= 1 + np.exp(np.clip(c.features(len(column), row, word, count, signs) @ c.weights, -30, 30))

@@ -12,6 +12,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,6 +31,7 @@ from orderlane.llm.queries import tokenizer_file
 from orderlane.llm.simhash import fingerprint, near_duplicates
 from orderlane.llm.token_transducer import token_counts
 from orderlane.llm.warc import export_warc, read_archive, write_archive
+from orderlane.llm.word_hashes import NOT_ALPHANUMERIC, hashed_words
 
 RNG = random.Random(3)
 WORDS = [a + b for a in ("ba", "ko", "ti", "mu", "re", "zal") for b in ("", "n", "sto", "li", "qua", "der", "é")]
@@ -157,6 +159,16 @@ def test_quality_on_held_out_documents(spark):
     assert {r["doc_id"] for r in scored.filter("probability >= 0.5").collect()} == {i for i in range(400) if bad(i)}
 
 
+def test_words_count_as_evidence_by_their_whole_hashes(spark):
+    telling = next(hashed_words(pa.array(["vile"]), NOT_ALPHANUMERIC)).hash
+    weights = np.zeros(1 + Q.COUNTED + 1)
+    weights[0], weights[-1] = 9, -5
+    docs = documents(spark, ["vile vile vile", "calm"])
+    bad = lambda h: [r["bad"] for r in Q.with_evidence(docs, [Q.Classifier(h, weights)]).orderBy("doc_id").collect()]
+    assert bad(telling)[0] > 0.5 > bad(telling)[1]
+    assert len(set(bad(telling ^ np.uint64(1)))) == 1
+
+
 def test_nearest_vectors_recall(spark):
     vectors = np.random.default_rng(2).normal(size=(600, 24))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000, None), (1010, [0.0] * 24), (1020, [float("nan")] * 24)]
