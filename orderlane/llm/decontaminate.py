@@ -1,10 +1,11 @@
 """Benchmark items that turn up in documents, also edited or paraphrased in part.
 
-Word n-grams that a document shares with an item are seeds. A fixed-size bit table lets each task
-pick out the few places in its own texts that may hold seeds; a join names the items. Rare seeds
-weigh more than common ones, so a chance match of everyday words is no candidate while any real
-copy is. Candidates are aligned word by word (Smith-Waterman); the score is the share of the item
-that the best local alignment covers.
+Pairs of neighbouring words that a document shares with an item are seeds. However a copy's replaced
+or missing words are spread, about a third of the item's pairs survive in any copy that scores half,
+so a stretch of text with fewer is no candidate; how common an item is does not matter. A fixed-size
+bit table lets each task pick out the places in its own texts that may hold seeds; a join names the
+items. Candidates are aligned word by word (Smith-Waterman); the score is the share of the item that
+the best local alignment covers.
 """
 
 from __future__ import annotations
@@ -13,34 +14,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlane.llm.storage import stored
 from orderlane.llm.word_hashes import NOT_ALPHANUMERIC, hashed_words, mixed
 
-SEED_WORDS = 4
 TABLE_BITS = 24
-#: What the seeds of a candidate must weigh together; a seed in one of n documents weighs ln(1 + n).
-LEAST_WEIGHT = 3.0
 MATCH, MISMATCH, GAP = 2, -1, -1
 PASSAGE_COLUMNS = "row long, passage int, text string, seeds array<long>"
 
 
-def _grams(hashes: np.ndarray, doc: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``words`` words within a document, and where they start."""
-    n = len(hashes) - words + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    total = np.zeros(n, np.uint64)
-    for k in range(words):
-        total = total * np.uint64(0x100000001B3) + hashes[k:k + n]
-    at = np.flatnonzero(doc[:n] == doc[words - 1:])
-    return mixed(total[at] + np.uint64(words)), at
+def _pairs(hashes: np.ndarray, doc: np.ndarray, apart: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all pairs of words ``apart`` places from each other in a document (0: single words), and where they start."""
+    n = max(len(hashes) - apart, 0)
+    at = np.flatnonzero(doc[:n] == doc[apart:])
+    return mixed(hashes[at] * np.uint64(0x100000001B3) + hashes[at + apart] + np.uint64(apart)), at
 
 
-def _item_seeds(items: DataFrame) -> DataFrame:
-    """``item``, ``words`` (the seeds' length), ``seed`` and ``size`` (the item's words). Short items are one seed."""
+def _item_seeds(items: DataFrame, least_score: float) -> DataFrame:
+    """``item``, ``apart``, ``seed``, ``times`` (in the item), ``size`` (the item's words) and ``needed`` (seeds of a candidate).
+
+    Of the pairs that must survive, half may be those that most items hold; these are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,15 +45,22 @@ def _item_seeds(items: DataFrame) -> DataFrame:
                 continue
             doc, hashes = (np.concatenate(x) for x in zip(*held))
             size = np.bincount(doc, minlength=batch.num_rows)
-            for words in range(1, SEED_WORDS + 1):
-                seeds, at = _grams(hashes, doc, words)
-                own = doc[at] if len(at) else np.zeros(0, np.int64)
-                fit = np.minimum(size[own], SEED_WORDS) == words
+            # One replaced word can leave three words without neighbours, but not without the outer two.
+            for apart, fit in enumerate((size == 1, size > 1, size == 3)):
+                seeds, at = _pairs(hashes, doc, apart)
+                keep = fit[doc[at]]
+                own = doc[at[keep]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(own[fit])), pa.array(np.full(fit.sum(), words, np.int32)),
-                     pa.array(seeds[fit].view(np.int64)), pa.array(size[own[fit]].astype(np.int64))], ["item", "words", "seed", "size"])
+                    [batch.column(0).take(pa.array(own)), pa.array(np.full(len(own), apart, np.int32)),
+                     pa.array(seeds[keep].view(np.int64)), pa.array(size[own].astype(np.int64))], ["item", "apart", "seed", "size"])
 
-    return items.mapInArrow(run, "item long, words int, seed long, size long").distinct()
+    seeds = items.mapInArrow(run, "item long, apart int, seed long, size long").groupBy("item", "apart", "seed", "size").agg(F.count("*").alias("times"))
+    spread = seeds.groupBy("seed").agg(F.count("*").alias("items"))
+    surviving = F.greatest(F.ceil(F.col("size") * (4 * least_score - 1) / 3 - 1e-9) - 1, F.lit(1))
+    common_first = Window.partitionBy("item", "size").orderBy(F.desc("items"), "seed").rowsBetween(Window.unboundedPreceding, 0)
+    return seeds.join(spread, "seed").withColumns({"surviving": surviving, "upto": F.sum("times").over(common_first)}).filter(
+        F.col("upto") > F.floor(F.col("surviving") / 2)).select(
+        "item", "apart", "seed", "times", "size", (F.col("surviving") - F.floor(F.col("surviving") / 2)).alias("needed"))
 
 
 def _bit_table(seeds: DataFrame) -> np.ndarray:
@@ -74,40 +77,37 @@ def _bit_table(seeds: DataFrame) -> np.ndarray:
     return np.zeros(1 << TABLE_BITS - 3, np.uint8) | tables.treeAggregate(np.uint8(0), np.bitwise_or, np.bitwise_or)
 
 
-def _passages(docs: DataFrame, table: np.ndarray, lengths: list[int], reach: int) -> DataFrame:
-    """Stretches of text around places that may hold seeds, ``reach`` words to either side, with those seeds."""
+def _passages(docs: DataFrame, table: np.ndarray, distances: list[int], reach: int) -> DataFrame:
+    """Overlapping stretches of text that may hold seeds, with those seeds. Any ``reach`` words lie within one stretch."""
     bits = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple] = []
-            number = 0
             for doc, start, end, hashes, data, _ in hashed_words(batch.column(1), NOT_ALPHANUMERIC, whole=True):
                 seeds, at = [], []
-                for words in lengths:
-                    gram, place = _grams(hashes, doc, words)
-                    slot = gram >> np.uint64(64 - TABLE_BITS)
+                for apart in distances:
+                    pair, place = _pairs(hashes, doc, apart)
+                    slot = pair >> np.uint64(64 - TABLE_BITS)
                     hit = bits.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
-                    seeds.append(gram[hit])
+                    seeds.append(pair[hit])
                     at.append(place[hit])
                 seed, place = np.concatenate(seeds), np.concatenate(at)
                 order = np.argsort(place, kind="stable")
                 seed, place = seed[order], place[order]
-                if not len(place):
-                    continue
-                new = (np.diff(place) > reach) | (doc[place[1:]] != doc[place[:-1]])
-                cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(place)]
-                for i, j in zip(cuts, cuts[1:]):
-                    own = doc[place[i]]
-                    low, high = np.searchsorted(doc, own), np.searchsorted(doc, own, "right") - 1
-                    a, b = max(low, place[i] - reach), min(high, place[j - 1] + reach + SEED_WORDS)
-                    out.append((int(own), number, data[start[a]:end[b]].tobytes().decode("utf-8", "replace"), np.unique(seed[i:j]).view(np.int64)))
-                    number += 1
-            if out:
-                own, passage, text, seeds = zip(*out)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(own)), pa.array(passage, pa.int32()), pa.array(text), pa.array(seeds, pa.list_(pa.int64()))],
-                    ["row", "passage", "text", "seeds"])
+                own, first = np.unique(doc[place], return_index=True)
+                out: list[tuple] = []
+                for row, i, j in zip(own.tolist(), first.tolist(), [*first[1:].tolist(), len(place)]):
+                    low, high = np.searchsorted(doc, [row, row + 1]).tolist()
+                    steps = np.unique((place[i:j] - low) // reach)
+                    for step in np.union1d(steps, np.maximum(steps - 1, 0)).tolist():
+                        a, b = low + step * reach, min(high, low + (step + 2) * reach)
+                        x, y = np.searchsorted(place[i:j], [a, b]) + i
+                        out.append((row, step, data[start[a]:end[b - 1]].tobytes().decode("utf-8", "replace"), np.unique(seed[x:y]).view(np.int64)))
+                if out:
+                    own, passage, text, seeds = zip(*out)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(own)), pa.array(passage, pa.int32()), pa.array(text), pa.array(seeds, pa.list_(pa.int64()))],
+                        ["row", "passage", "text", "seeds"])
 
     return docs.mapInArrow(run, PASSAGE_COLUMNS)
 
@@ -152,15 +152,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     rows = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     items = stored(benchmark.filter(F.col(item_id_col).isNotNull()).select(
         F.col(item_id_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("item_text")), "benchmark-items")
-    seeds = stored(_item_seeds(items), "benchmark-seeds")
-    sizes = seeds.agg(F.collect_set("words"), F.max("size")).first()
-    passages = stored(_passages(rows, _bit_table(seeds), sorted(sizes[0]) or [SEED_WORDS], int(sizes[1] or 0)), "passages")
+    seeds = stored(_item_seeds(items, least_score), "benchmark-seeds")
+    sizes = seeds.agg(F.collect_set("apart"), F.max("size")).first()
+    # A copy that scores half has at most as many words too many as the item has words.
+    passages = stored(_passages(rows, _bit_table(seeds), sorted(sizes[0]) or [1], 2 * int(sizes[1] or 1)), "passages")
     hits = passages.select("row", "passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
-    total = docs.count()
-    weights = hits.groupBy("seed").agg(F.count_distinct("row").alias("n")).select("seed", F.log1p(F.lit(float(total)) / F.col("n")).alias("weight"))
-    # An item of few seeds cannot weigh much if all documents hold it.
-    needed = seeds.groupBy("item").agg(F.least(F.lit(LEAST_WEIGHT), F.count_distinct("seed") * float(np.log(2) / 2)).alias("needed"))
-    candidates = hits.join(weights, "seed").groupBy("row", "passage", "item").agg(F.sum("weight").alias("weight")).join(needed, "item").filter("weight >= needed")
-    pairs = candidates.select("row", "passage", "item").join(passages.drop("seeds"), ["row", "passage"]).join(items, "item")
+    candidates = stored(hits.groupBy("row", "passage", "item").agg(F.sum("times").alias("n"), F.min("needed").alias("needed")).filter("n >= needed").select(
+        "row", "passage", "item"), "leak-candidates")
+    pairs = candidates.join(passages.drop("seeds"), ["row", "passage"]).join(items, "item")
     return _aligned(pairs.select("row", "item", "item_text", "text")).filter(F.col("score") >= least_score).groupBy(
         F.col("row").alias("id"), "item").agg(F.max("score").alias("score"))

@@ -150,6 +150,16 @@ def test_leaks_of_edited_items(spark):
     assert benchmark_leaks(documents(spark), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_without_long_intact_runs(spark):
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in (3, 4, 7, 30)}
+    replaced = lambda words, every: " ".join("other" if k % every == every - 1 else w for k, w in enumerate(words))
+    texts = [replaced(items[30], 4), "so " + replaced(items[30], 3) + " on", replaced(items[7], 4), replaced(items[4], 3), f"{items[3][0]} other {items[3][2]}"]
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    common = [texts[0]] * 40 + texts
+    got = {(r["id"], r["item"]) for r in benchmark_leaks(documents(spark, common), benchmark).collect()}
+    assert got == {(i, 30) for i in range(42)} | {(42, 7), (43, 4), (44, 3)}
+
+
 def test_quality_on_held_out_documents(spark):
     bad = lambda i: i % 4 == 0
     texts = [" ".join(RNG.choices(WORDS + ["vile"] * 15 * bad(i), k=60)) for i in range(400)]
