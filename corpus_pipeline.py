@@ -26,18 +26,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, with its row number."""
     small_batches(spark)
     rows = numbered(docs, "numbered-documents")
     copies = stored(near_duplicates(rows, ROW, words=3, radius=2).filter("id != component").select(F.col("id").alias(ROW)), "copies")
-    return rows.join(copies, ROW, "left_anti").select(*docs.columns)
+    return rows.join(copies, ROW, "left_anti")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without benchmark items."""
-    leaks = benchmark_leaks(docs, text_table(spark, folder, "benchmark"))
-    leaked = stored(leaks.select(F.col("id").alias("doc_id")).distinct(), "leaked-documents")
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without benchmark items, told apart by row number, as ids may be null or repeated."""
+    rows = docs if ROW in docs.columns else numbered(docs, "rows-to-check")
+    leaks = benchmark_leaks(rows, text_table(spark, folder, "benchmark"), ROW)
+    leaked = stored(leaks.select(F.col("id").alias(ROW)).distinct(), "leaked-documents")
+    return rows.join(leaked, ROW, "left_anti").drop(ROW)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

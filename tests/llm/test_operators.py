@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderlane.llm import license_texts
 from orderlane.llm import quality as Q
 from orderlane.llm.decontaminate import benchmark_leaks
@@ -160,6 +161,15 @@ def test_leaks_without_long_intact_runs(spark):
     assert got == {(i, 30) for i in range(42)} | {(42, 7), (43, 4), (44, 3)}
 
 
+def test_pipeline_removes_leaks_by_row(spark, scratch_dir):
+    item = " ".join(f"w{k}" for k in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (5, "so " + item), (5, "clean too")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_uncontaminated(spark, corpus_pipeline.keep_one_of_each(spark, docs, scratch_dir), scratch_dir)
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(None, "clean"), (5, "clean too")}
+
+
 def test_quality_on_held_out_documents(spark):
     bad = lambda i: i % 4 == 0
     texts = [" ".join(RNG.choices(WORDS + ["vile"] * 15 * bad(i), k=60)) for i in range(400)]
