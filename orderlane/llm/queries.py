@@ -15,6 +15,7 @@ from orderlane.llm.lm_scoring import language_model_scores
 from orderlane.llm.main_text import main_text, train_on
 from orderlane.llm.nearest_codes import nearest_vectors
 from orderlane.llm.packing import checksums, packed_sequences
+from orderlane.llm.repeated_passages import without_repeats
 from orderlane.llm.simhash import near_duplicates
 from orderlane.llm.storage import stored, text_table
 from orderlane.llm.token_transducer import token_counts
@@ -94,3 +95,9 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = text_table(spark, folder, "pages")
     return main_text(pages, train_on(pages)).select(
         F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one holds, as a digest."""
+    found = without_repeats(text_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
