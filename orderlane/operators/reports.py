@@ -142,6 +142,17 @@ def region_delay(features_with_region: DataFrame) -> DataFrame:
     return _delivery_measures(delivered, "customer_state")
 
 
+def category_delay(state: DataFrame, events: DataFrame) -> DataFrame:
+    """Per product category over delivered orders: count, late count and mean calendar days.
+
+    An order's category is the first that its accepted ``events`` name; orders without one share the NULL row.
+    """
+    named = events.filter("product_category IS NOT NULL").groupBy("order_id").agg(
+        F.min(F.struct("received_seq", "product_category")).alias("first")).select("order_id", "first.product_category")
+    delivered = delivery_features(state).filter(F.col("delivered_ts").isNotNull())
+    return _delivery_measures(delivered.join(named, "order_id", "left"), "product_category")
+
+
 def seller_shipped_orders(state: DataFrame) -> DataFrame:
     """Orders handed to a carrier, per seller (NULL seller counted as '')."""
     return state.groupBy(F.coalesce(F.col("seller_id"), F.lit("")).alias("seller_id")).agg(

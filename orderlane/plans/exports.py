@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlane.operators import audit as A
 from orderlane.operators import enrich as E
 from orderlane.operators import events as EV
 from orderlane.operators import ids as I
@@ -12,7 +13,8 @@ from orderlane.operators import reports as R
 from orderlane.operators import summaries as SM
 from orderlane.operators.fold import fold_events
 from orderlane.operators.events import log_order
-from orderlane.sources.tables import read_export_tables
+from orderlane.schemas import EXPORT_TABLES
+from orderlane.sources.tables import read_export_tables, read_table
 
 
 def _tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
@@ -139,3 +141,8 @@ def order_state_from_sources(spark: SparkSession, folder: str) -> DataFrame:
 def daily_kpi_from_sources(spark: SparkSession, folder: str) -> DataFrame:
     """From export tables to the daily delivery report in one job."""
     return R.daily_kpi(R.delivery_features(_log_state(spark, folder)))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows whose times, references or repeats would drop, thin out or double events, counted by check."""
+    return A.source_audit({name: read_table(spark, folder, name) for name in EXPORT_TABLES})

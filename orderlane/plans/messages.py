@@ -1,7 +1,8 @@
 """Jobs over received order-event messages (the ``event_messages`` table).
 
-Each function takes a session and the folder that holds the tables and
-returns the result lazily; nothing is collected to the driver.
+Each function takes a session and the folder that holds the tables; nothing
+is collected to the driver. Jobs that keep a table take the folder it lies in
+as ``out``; without it they start a new one.
 """
 
 from __future__ import annotations
@@ -9,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlane.operators import histories as H
 from orderlane.operators import reports as R
 from orderlane.operators import state as S
 from orderlane.operators import validate as V
 from orderlane.operators import views as W
+from orderlane.operators.upserts import order_events, states_of, timelines_of
 from orderlane.sources.messages import read_event_messages
+from orderlane.sources.tables import append_new, work_folder
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,9 +28,16 @@ def _state(spark: SparkSession, folder: str, corrected: bool = False) -> DataFra
     return S.order_state(_messages(spark, folder), corrected=corrected)
 
 
-def reject_invalid_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message with the first reason it is refused (NULL when accepted)."""
-    return V.reject_invalid_events(_messages(spark, folder))
+def reject_invalid_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every message with the first reason it is refused (NULL when accepted).
+
+    Rejected messages are appended as received to the table ``quarantine`` under ``out`` and read
+    back from it; those that it already holds are not added again.
+    """
+    messages = _messages(spark, folder)
+    quarantine = append_new(V.rejected_messages(messages), f"{out or work_folder(spark, 'checked')}/quarantine", "received_seq")
+    accepted = V.reject_invalid_events(messages).filter("reject_reason IS NULL")
+    return accepted.unionByName(quarantine.join(messages.select("received_seq"), "received_seq", "left_semi").select(*accepted.columns))
 
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,14 +50,14 @@ def event_status(spark: SparkSession, folder: str) -> DataFrame:
     return V.event_status_of(_messages(spark, folder))
 
 
-def event_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Each accepted event once, the first copy to arrive winning."""
-    return S.event_archive(_messages(spark, folder))
+def event_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The append-only archive under ``out``: each accepted event once, the first copy to arrive winning."""
+    return append_new(S.event_archive(_messages(spark, folder)), f"{out or work_folder(spark, 'archive')}/event_archive", "event_id")
 
 
-def event_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every accepted message, redeliveries kept, as the live feed stores it."""
-    return S.event_feed(_messages(spark, folder))
+def event_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The append-only live feed under ``out``: every accepted message once, redeliveries kept."""
+    return append_new(S.event_feed(_messages(spark, folder)), f"{out or work_folder(spark, 'feed')}/event_feed", "received_seq")
 
 
 def read_event_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,20 +171,20 @@ def kpi_summary_corrected(spark: SparkSession, folder: str) -> DataFrame:
     return R.kpi_summary(_state(spark, folder, corrected=True))
 
 
+def _requested_events(spark: SparkSession, folder: str, ids) -> DataFrame:
+    wanted = spark.createDataFrame([(i,) for i in W.requested_ids(ids)], "order_id string")
+    return order_events(_messages(spark, folder), F.broadcast(wanted))
+
+
 def order_lookup(spark: SparkSession, folder: str, ids=W.DEFAULT_LOOKUP_IDS) -> DataFrame:
-    """The state rows of the requested order ids (trimmed, exact match)."""
-    return W.order_lookup(_state(spark, folder), ids)
+    """The state rows of the requested order ids (trimmed, exact match), folded from their events alone."""
+    return states_of(_requested_events(spark, folder, ids))
 
 
 def order_tracking(spark: SparkSession, folder: str, ids=W.DEFAULT_LOOKUP_IDS) -> DataFrame:
-    """State and timeline of the requested orders.
-
-    The id filter is pushed below both per-order aggregates, so only the
-    requested orders are folded and collected; de-duplication by event id
-    still sees every copy, because a redelivery may name another order.
-    """
-    messages = _messages(spark, folder)
-    return W.order_tracking(S.order_state(messages), S.order_timeline(messages), ids)
+    """State and timeline of the requested orders, from their events alone."""
+    events = _requested_events(spark, folder, ids)
+    return W.order_tracking(states_of(events), timelines_of(events), ids)
 
 
 def live_events(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
@@ -228,3 +239,28 @@ def overdue_orders(spark: SparkSession, folder: str, as_of: str | None = None) -
     newest = created.agg(F.max("event_time").alias("as_of")) if as_of is None else spark.range(1).select(
         F.lit(as_of).cast("timestamp_ntz").alias("as_of"))
     return R.overdue_orders(_state(spark, folder, corrected=True), newest)
+
+
+def category_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product category, delivered orders, late deliveries and mean calendar days."""
+    return R.category_delay(_state(spark, folder), V.accepted_events(_messages(spark, folder)))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event type, messages more than a day behind the newest event time before them, to size a stream's lateness."""
+    return H.late_arrivals(_messages(spark, folder))
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's status changes in arrival order, to track an order and find statuses that were undone."""
+    return H.order_status_history(V.first_copies(V.accepted_messages(_messages(spark, folder))))
+
+
+def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report's figures for every arrival day whose messages changed them."""
+    return H.report_restatements(_messages(spark, folder))
+
+
+def lifecycle_stage_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase month, how many orders got through each stage to delivery, and how long it took."""
+    return H.lifecycle_stage_times(_state(spark, folder))

@@ -1,162 +1,90 @@
-"""Streaming jobs over the ``event_messages`` table, replayed in arrival order.
+"""Streaming jobs over the ``event_messages`` table, read file by file as it is stored.
 
-Each job replays the stored messages into a landing folder in bounded
-files, runs its consumer until the landed messages are drained, then lands
-the rest and restarts the consumer from its checkpoint, so every run also
-exercises a stop and a restart. The result is read back from the sinks.
+Each job takes what is there, stops, and returns its table. Run again with the same ``out``
+folder, it goes on from its checkpoint with the files that have come since.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlane.schemas import MESSAGE_SCHEMA
+from orderlane.operators.histories import delivery_alerts as alerts_of
+from orderlane.operators.upserts import states_of, timelines_of, upsert_orders
+from orderlane.operators.validate import accepted_messages
 from orderlane.sources.messages import read_event_messages
 from orderlane.sources.published import read_published
 from orderlane.sources.tables import work_folder
-from orderlane.streaming import ingest
+from orderlane.streaming import consume
+from orderlane.streaming.consume import drain, message_stream
 from orderlane.streaming.refresh import DEFAULT_INTERVAL_SECONDS, ReportRefresher
-from orderlane.streaming.replay import drain, message_stream, plan_replay, publish_chunks
-from orderlane.streaming.state_tables import (
-    OrderStateTable,
-    attempt_part,
-    batch_tag,
-    commit_attempt,
-    committed_parts,
-    merge_messages,
-    one_attempt_per_tag,
-)
-
-DEFAULT_ROWS_PER_FILE = None
-DEFAULT_FILES = 8
-
-
-class Replay:
-    """Stored messages staged for replay; ``land(fraction)`` publishes up to that share of them.
-
-    Without ``rows_per_file`` the messages are split into about eight files.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, job: str, rows_per_file: int | None = DEFAULT_ROWS_PER_FILE):
-        self.spark = spark
-        self.work = work_folder(spark, job)
-        self.landing = f"{self.work}/landing"
-        messages = read_event_messages(spark, folder)
-        if rows_per_file is None:
-            rows_per_file = max(1, -(-messages.count() // DEFAULT_FILES))
-        self.chunks = plan_replay(messages, f"{self.work}/replay", rows_per_file)
-        self.landed = 0
-
-    def land(self, fraction: float = 1.0) -> None:
-        stop = max(self.landed, min(self.chunks, int(round(self.chunks * fraction))))
-        publish_chunks(self.spark, f"{self.work}/replay", self.landing, self.landed, stop)
-        self.landed = stop
-
-    def stream(self, files_per_batch: int = 1) -> DataFrame:
-        return message_stream(self.spark, self.landing, files_per_batch)
-
-
-def _in_two_runs(replay: Replay, run) -> None:
-    """Land half, drain, land the rest, restart from the checkpoint and drain again."""
-    replay.land(0.5)
-    if replay.landed:
-        run()
-    replay.land(1.0)
-    run()
 
 
-def stream_event_log(spark: SparkSession, folder: str, rows_per_file: int | None = DEFAULT_ROWS_PER_FILE) -> DataFrame:
-    """Every message exactly once with the number of the micro-batch that delivered it."""
-    replay = Replay(spark, folder, "stream-event-log", rows_per_file)
-    out = f"{replay.work}/delivered"
+def stream_event_log(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Every message exactly once with the number of the batch that delivered it."""
+    out = out or work_folder(spark, "stream-event-log")
+    drain(consume.start_delivery_log(message_stream(spark, folder, files_per_batch), out))
+    return consume.read_delivery_log(spark, out)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        part = attempt_part(batch_tag(batch_id))
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(f"{out}/part={part}")
-        commit_attempt(spark, f"{out}_commits", part)
 
-    def run() -> None:
-        q = (replay.stream().writeStream.option("checkpointLocation", f"{replay.work}/checkpoint")
-             .foreachBatch(handle).trigger(availableNow=True).start())
-        drain(q)
+def _follow(spark: SparkSession, folder: str, out: str, name: str, derive: Callable[[DataFrame], DataFrame], on_commit=None,
+            files_per_batch: int = 1) -> DataFrame:
+    drain(consume.start_store(message_stream(spark, folder, files_per_batch), out))
+    drain(consume.start_orders(spark, out, name, derive, on_commit))
+    return read_published(spark, f"{out}/{name}", name).drop("version")
 
-    _in_two_runs(replay, run)
-    delivered = one_attempt_per_tag(spark.read.parquet(out), committed_parts(spark, f"{out}_commits"))
-    return delivered.select(*[f.name for f in MESSAGE_SCHEMA.fields], "batch_id")
 
+def ingest_order_state(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Messages consumed into feed and quarantine, and an order state that is updated order by order."""
+    return _follow(spark, folder, out or work_folder(spark, "ingest-state"), "order_state", states_of)
 
-def _ingest_state(spark: SparkSession, folder: str, job: str, on_commit=None, rows_per_file=DEFAULT_ROWS_PER_FILE):
-    replay = Replay(spark, folder, job, rows_per_file)
-    sink = f"{replay.work}/sink"
 
-    def run() -> None:
-        drain(ingest.start_state_consumer(replay.stream(), sink, f"{replay.work}/checkpoint", on_commit=on_commit))
+def ingest_order_timeline(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Messages consumed into feed and quarantine, and one timeline per order."""
+    return _follow(spark, folder, out or work_folder(spark, "ingest-timeline"), "order_timeline", timelines_of)
 
-    _in_two_runs(replay, run)
-    return replay, OrderStateTable(spark, f"{sink}/state")
 
+def delivery_alerts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Hand-offs that missed the seller's deadline and deliveries that missed their estimate, once per order."""
+    return _follow(spark, folder, out or work_folder(spark, "delivery-alerts"), "delivery_alerts", alerts_of)
 
-def ingest_order_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages consumed as a stream into quarantine, archive and an upserted state table."""
-    _, table = _ingest_state(spark, folder, "ingest-state")
-    return table.current()
 
+def fan_out_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """What two consumers of one source received, each with its own progress."""
+    out = out or work_folder(spark, "fan-out")
+    consumers = ("state", "timeline")
+    drain(*[consume.start_inbox(message_stream(spark, folder), out, name) for name in consumers])
+    state, timeline = (spark.read.schema("received_seq bigint, event_id string").parquet(f"{out}/{name}").withColumn("consumer", F.lit(name))
+                       for name in consumers)
+    return state.unionByName(timeline).groupBy("consumer").agg(
+        F.count(F.lit(1)).alias("messages_received"), F.countDistinct("event_id").alias("distinct_events"))
 
-def ingest_order_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages consumed as a stream into the live feed and per-order timelines."""
-    from orderlane.streaming.state_tables import TimelineTable
 
-    replay = Replay(spark, folder, "ingest-timeline")
-    sink = f"{replay.work}/sink"
-
-    def run() -> None:
-        for q in ingest.start_timeline_consumers(replay.stream(), sink, f"{replay.work}/checkpoint"):
-            drain(q)
-
-    _in_two_runs(replay, run)
-    return TimelineTable(spark, f"{sink}/timeline").current()
-
-
-def fan_out_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Two consumers on one source with their own progress: the state consumer drains in
-    one run while the timeline consumer is stopped half-way and restarted."""
-    replay = Replay(spark, folder, "fan-out")
-    inbox = f"{replay.work}/inbox"
-    replay.land(0.5)
-    if replay.landed:
-        drain(ingest.start_inbox(replay.stream(), inbox, f"{replay.work}/checkpoint/timeline", "timeline"))
-    replay.land(1.0)
-    drain(ingest.start_inbox(replay.stream(), inbox, f"{replay.work}/checkpoint/state", "state"))
-    drain(ingest.start_inbox(replay.stream(), inbox, f"{replay.work}/checkpoint/timeline", "timeline"))
-    received = ingest.read_inbox(spark, inbox, "state").unionByName(ingest.read_inbox(spark, inbox, "timeline"))
-    return received.groupBy("consumer").agg(
-        F.count(F.lit(1)).alias("messages_received"),
-        F.countDistinct("event_id").alias("distinct_events"),
-    )
-
-
-def refresh_reports(spark: SparkSession, folder: str, interval_seconds: float = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
-    """Reports refreshed from committed state while the stream runs; returns the final daily table."""
-    out = work_folder(spark, "refresh-reports")
+def refresh_reports(spark: SparkSession, folder: str, interval_seconds: float = DEFAULT_INTERVAL_SECONDS, out: str | None = None) -> DataFrame:
+    """Reports refreshed from the committed order state while it follows the stream; returns the last daily table."""
+    out = out or work_folder(spark, "refresh-reports")
     refresher = ReportRefresher(out, interval_seconds)
-    _, table = _ingest_state(spark, folder, "refresh-state", on_commit=refresher)
-    refresher.finish(table)
+    refresher.finish(_follow(spark, folder, out, "order_state", states_of, refresher))
     return read_published(spark, f"{out}/published", "daily_kpi").drop("version")
 
 
-def upsert_order_state(spark: SparkSession, folder: str, split_seq: int | None = None) -> DataFrame:
-    """Build state from the messages up to ``split_seq``, then merge the rest in, twice.
+def merge_messages(messages: DataFrame, folder: str) -> DataFrame:
+    """Merge a batch of messages into the order state under ``folder``; return the state.
 
-    The default split is the median arrival number. The second merge of the
-    same messages must leave the table unchanged.
+    Merging the same messages again changes nothing, as each event counts by its first copy.
     """
+    new = accepted_messages(messages)
+    new.write.mode("append").parquet(f"{folder}/feed")
+    return upsert_orders(new.sparkSession.read.schema(new.schema).parquet(f"{folder}/feed"), new, states_of, f"{folder}/order_state", "order_state")
+
+
+def upsert_order_state(spark: SparkSession, folder: str, split_seq: int | None = None) -> DataFrame:
+    """The order state of the messages up to ``split_seq`` (default: about half), with the later ones merged in."""
     messages = read_event_messages(spark, folder)
     if split_seq is None:
         split_seq = messages.agg(F.percentile_approx("received_seq", 0.5)).first()[0] or 0
-    table = OrderStateTable(spark, f"{work_folder(spark, 'upsert-state')}/state")
-    merge_messages(table, messages.filter(F.col("received_seq") <= split_seq))
-    later = messages.filter(F.col("received_seq") > split_seq)
-    merge_messages(table, later)
-    merge_messages(table, later)
-    return table.current()
+    out = work_folder(spark, "upsert-state")
+    merge_messages(messages.filter(F.col("received_seq") <= split_seq), out)
+    return merge_messages(messages.filter(F.col("received_seq") > split_seq), out)

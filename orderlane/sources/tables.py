@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from orderlane.schemas import EXPORT_SCHEMAS, EXPORT_TABLES
 
@@ -88,3 +89,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for a job's outputs under the session's checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/orderlane/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialised(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` and read it back, so that its true size is known when the next join is planned."""
+    path = work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def append_new(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the rows whose ``key`` the table at ``path`` lacks, all at once or not at all; return the table."""
+    spark = df.sparkSession
+    try:
+        df = df.join(spark.read.parquet(path).select(key), key, "left_anti").select(*df.columns)
+    except AnalysisException:  # the first run makes the table
+        pass
+    df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from orderlane.streaming.state_tables import OrderStateTable
+from orderlane.sources.published import read_published
 
 DEFAULT_INTERVAL_SECONDS = 120
 
 
 class ReportRefresher:
-    """Refresh reports after committed state batches, at most once per interval.
+    """Refresh reports after committed updates of the order state, at most once per interval.
 
-    Pass an instance as the state consumer's ``on_commit``; it reads only
-    committed state, since it runs after a batch's delta is written. Call
-    :meth:`finish` once the stream is drained to publish any change that
-    arrived within the last interval.
+    Pass an instance as a consumer's ``on_commit``. Call :meth:`finish` once the stream is drained
+    to publish what changed within the last interval.
     """
 
     def __init__(self, folder: str, interval_seconds: float = DEFAULT_INTERVAL_SECONDS):
@@ -28,21 +25,20 @@ class ReportRefresher:
         self.pending = False
         self.runs = 0
 
-    def __call__(self, table: OrderStateTable, batch_id: int) -> None:
-        now = time.monotonic()
-        if self.last_run is None or now - self.last_run >= self.interval:
-            self._run(table)
+    def __call__(self, state: DataFrame) -> None:
+        if self.last_run is None or time.monotonic() - self.last_run >= self.interval:
+            self._run(state)
         else:
             self.pending = True
 
-    def finish(self, table: OrderStateTable) -> None:
+    def finish(self, state: DataFrame) -> None:
         if self.pending or self.last_run is None:
-            self._run(table)
+            self._run(state)
 
-    def _run(self, table: OrderStateTable) -> None:
+    def _run(self, state: DataFrame) -> None:
         from orderlane.plans.publishing import refresh_once
 
-        refresh_once(table.current(), self.folder)
+        refresh_once(state, self.folder)
         self.last_run = time.monotonic()
         self.pending = False
         self.runs += 1
@@ -50,31 +46,18 @@ class ReportRefresher:
 
 def refresh_on_change(spark: SparkSession, state_folder: str, out: str, checkpoint: str,
                       interval_seconds: float = DEFAULT_INTERVAL_SECONDS, available_now: bool = False):
-    """The report job's loop: re-run it whenever the state table gained deltas, once per interval.
+    """The report job's loop: re-run it whenever the order state has a new version, once per interval.
 
-    The state table's delta folder is watched as a file stream; each trigger
-    that finds new deltas runs one refresh over the committed state.
+    The rows that make versions current are watched as a stream, so a version that is still being
+    written is never read. The folder may still be empty when the loop starts.
     """
     from orderlane.plans.publishing import refresh_once
 
-    table = OrderStateTable(spark, state_folder)
-    if table.fragments() is None:
-        # A table that has not applied a batch yet gets an empty one, so the watched folder exists.
-        from orderlane.schemas import EVENT_LOG_SCHEMA
-        from orderlane.streaming.state_tables import merge_tag
+    versions = spark.readStream.schema("version string, tables array<string>").parquet(f"{state_folder}/version[s]")
 
-        empty = spark.createDataFrame([], EVENT_LOG_SCHEMA).withColumn("received_seq", F.lit(None).cast("bigint"))
-        table.apply(empty, merge_tag(), dedup_against_archive=False)
-    sample = spark.read.parquet(f"{state_folder}/deltas")
-    changes = spark.readStream.schema(sample.schema).parquet(f"{state_folder}/deltas")
-
-    def handle(batch, batch_id):
+    def handle(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            refresh_once(table.current(), out)
-
-    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{int(interval_seconds)} seconds")
-    return writer.start()
+            refresh_once(read_published(batch.sparkSession, state_folder, "order_state").drop("version"), out)
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": f"{int(interval_seconds)} seconds"}
+    return versions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(**trigger).start()

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 
 from orderlane.operators.state import order_state
 from orderlane.schemas import MESSAGE_SCHEMA, STATUS_BY_EVENT
-from orderlane.streaming.state_tables import OrderStateTable, merge_messages
+from orderlane.plans.streams import merge_messages
 
 TYPES = ["ORDER_CREATED", "PAYMENT_APPROVED", "SELLER_SHIPPING_DEADLINE_SET", "SHIPPED_TO_CARRIER",
          "DELIVERED_TO_CUSTOMER", "ORDER_TERMINATED", "REVIEW_CREATED", "REVIEW_ANSWERED", "CARRIER_PING"]
@@ -126,8 +126,8 @@ def test_batches_merge_to_the_same_state(spark, scratch_dir, rows, cut):
     """Merging two batches (in arrival order) and re-merging the second changes nothing."""
     ordered = sorted(rows)
     k = int(len(ordered) * cut)
-    table = OrderStateTable(spark, f"{scratch_dir}/state-{uuid.uuid4().hex}")
-    merge_messages(table, _frame(spark, ordered[:k]))
-    merge_messages(table, _frame(spark, ordered[k:]))
-    merge_messages(table, _frame(spark, ordered[k:]))
-    _assert_matches(table.current().collect(), sequential_fold(rows))
+    folder = f"{scratch_dir}/state-{uuid.uuid4().hex}"
+    merge_messages(_frame(spark, ordered[:k]), folder)
+    merge_messages(_frame(spark, ordered[k:]), folder)
+    merged = merge_messages(_frame(spark, ordered[k:]), folder)
+    _assert_matches(merged.collect(), sequential_fold(rows))

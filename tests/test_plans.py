@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from orderlane.plans import exports, messages
-from orderlane.streaming.state_tables import OrderStateTable, merge_messages
+from orderlane.plans.streams import merge_messages
 from orderlane.sources.messages import read_event_messages
 from orderlane.operators.views import order_lookup
 from tests.conftest import data_dir
@@ -49,13 +49,22 @@ def test_reports_prune_columns(spark, capsys):
 
 
 def test_lookup_filter_reaches_the_state_scan(spark, capsys, scratch_dir):
-    table = OrderStateTable(spark, f"{scratch_dir}/state")
-    merge_messages(table, read_event_messages(spark, data_dir("sf0.001")))
-    plan = plan_text(order_lookup(table.current(), ["ORD-000001", " ORD-000002 "]), capsys)
+    state = merge_messages(read_event_messages(spark, data_dir("sf0.001")), scratch_dir)
+    plan = plan_text(order_lookup(state, ["ORD-000001", " ORD-000002 "]), capsys)
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("In(order_id" in line or "EqualTo(order_id" in line for line in pushed)
 
 
+def test_lookup_shuffles_no_other_events(spark, capsys):
+    plan = plan_text(messages.order_lookup(spark, data_dir("sf0.001"), ["ORD-000001"]), capsys)
+    tree = plan.partition("== Physical Plan ==")[2].partition("\n\n")[0].splitlines()
+    scan = next(i for i, line in enumerate(tree) if "Scan parquet" in line)
+    above = [line.strip(" :+-*") for line in tree[:scan]]
+    joins = [i for i, line in enumerate(above) if line.startswith("BroadcastHashJoin LeftSemi")]
+    assert len(joins) == 2 and not any("Join" in line and "Broadcast" not in line for line in above)
+    assert not any(line.startswith("Exchange hashpartitioning") for line in above[joins[-1]:])
+
+
 def test_summary_aggregates_partially_before_its_single_task(spark, capsys):
     plan = plan_text(messages.kpi_summary(spark, data_dir("sf0.001")), capsys)
     assert "partial_count" in plan

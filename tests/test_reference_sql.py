@@ -49,6 +49,10 @@ CASES = {
     "display_labels": (messages.display_labels, "display_labels"),
     "reject_summary": (messages.reject_summary, "reject_summary"),
     "arrival_health": (messages.arrival_health, "arrival_health"),
+    "category_delay": (messages.category_delay, "category_delay"),
+    "late_arrivals": (messages.late_arrivals, "late_arrivals"),
+    "order_status_history": (messages.order_status_history, "order_status_history"),
+    "source_audit": (exports.source_audit, "source_audit"),
     "surrogate_id_map": (exports.surrogate_id_map, "surrogate_id_map"),
     "write_id_maps": (publishing.write_id_maps_job, "surrogate_id_map"),
     "apply_id_maps": (exports.apply_id_maps, "apply_id_maps"),
