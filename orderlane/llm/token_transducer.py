@@ -117,8 +117,9 @@ class Transducer:
             if self.column[s] < 0:
                 self.column[s] = len(self.symbol)
                 self.symbol.append(int(s))
-        if len(self.symbol) > self.cells.shape[1]:
-            self.cells = np.pad(self.cells, ((0, 0), (0, 128)), constant_values=-1)
+        missing = len(self.symbol) - self.cells.shape[1]
+        if missing > 0:
+            self.cells = np.pad(self.cells, ((0, 0), (0, -(-missing // 128) * 128)), constant_values=-1)
         return self.column[symbols]
 
     def _next(self, state: np.ndarray, column: np.ndarray) -> np.ndarray:
@@ -185,7 +186,7 @@ def _words(text: str) -> bytes:
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
     text = SIGNS.sub(r" \g<0> ", text.lower())
     # str.split also parts words at four control characters, which are signs here.
-    return " ".join(regex.split(r"\s+", text) if CONTROLS.search(text) else text.split()).strip().encode()
+    return " ".join(regex.split(r"\s+", text) if CONTROLS.search(text) else text.split()).strip(" ").encode()
 
 
 def _count(machine: Transducer, texts: list[str | None]) -> np.ndarray:
