@@ -38,11 +38,8 @@ REVIEW_TYPES = (REVIEW_CREATED, REVIEW_ANSWERED)
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
-# Columns every event carries before its copies are spelled out.
-EVENT_COLUMNS = (
-    "event_type", "event_time", "order_id", "original_order_id", "original_review_id", "row_hash", COPIES,
-    "payment_type", "payment_value", "payment_installments", "terminal_status", "review_id", "review_score",
-) + tuple(f"p_{f}" for f in BASE_PAYLOAD_FIELDS)
+# What an event is without its payload.
+EVENT_COLUMNS = ("event_id", "event_type", "event_time", "order_id", "original_order_id", "original_review_id")
 
 
 def _row_hash(cols) -> Column:
@@ -157,10 +154,18 @@ def event_id(ordinal: Column) -> Column:
     return F.md5(identity)
 
 
-def spelled_out(events: DataFrame) -> DataFrame:
-    """Every copy of every event as its own row, with its id."""
-    expanded = expand_copies(events)
-    return expanded.withColumn("event_id", event_id(F.col("ordinal"))).drop("ordinal")
+# What the id of an event is made of, besides the ordinal of its copy.
+IDENTITY = ("event_type", "original_order_id", "original_review_id", "event_time", "row_hash")
+
+
+def spelled_out(events: DataFrame, *columns: str) -> DataFrame:
+    """Every copy of every event as its own row with ``columns``, ``event_id`` among them where asked for.
+
+    Events are stored on the way, so only what is returned, or makes up the id, goes that far.
+    """
+    needed = dict.fromkeys([*(c for c in columns if c != "event_id"), *(IDENTITY if "event_id" in columns else ()), COPIES])
+    expanded = expand_copies(events.select(*needed))
+    return expanded.select(*[event_id(F.col("ordinal")).alias(c) if c == "event_id" else c for c in columns])
 
 
 def payload_json() -> Column:
@@ -202,9 +207,9 @@ class SourceEvents:
     def distinct_events(self) -> DataFrame:
         return self.order_events().unionByName(self.review_events())
 
-    def all_events(self) -> DataFrame:
-        """Order, termination and review events together, one row per copy, with ids."""
-        return spelled_out(self.distinct_events())
+    def all_events(self, *columns: str) -> DataFrame:
+        """``columns`` (default: all but the payload) of order, termination and review events, one row per copy."""
+        return spelled_out(self.distinct_events(), *(columns or EVENT_COLUMNS))
 
     def event_log(self) -> DataFrame:
         """The five-column log (unsorted; sort by :func:`log_order`).
@@ -212,7 +217,7 @@ class SourceEvents:
         Payload text is built once per distinct event, before copies are spelled out.
         """
         with_text = self.distinct_events().withColumn("payload_json", payload_json())
-        return spelled_out(with_text).select("event_id", "event_time", "event_type", "order_id", "payload_json")
+        return spelled_out(with_text, "event_id", "event_time", "event_type", "order_id", "payload_json")
 
     def fold_input(self) -> DataFrame:
         """Distinct events with the typed payload fields a state fold reads, named as in decoded messages.
@@ -233,6 +238,29 @@ class SourceEvents:
         )
 
 
+def report_events(tables: dict[str, DataFrame]) -> DataFrame:
+    """The events of the log with what the daily report folds: order, type, time and estimate.
+
+    The report names no buyers, sellers, products or readable ids, so neither their tables nor
+    payments are read. Orders go by their exported id; reviews of unknown orders have none.
+    """
+    known = tables["shop_orders"].filter(F.col("order_id").rlike(r"\S"))
+    deadlines = tables["order_lines"].groupBy("order_id").agg(F.min(parse_time(F.col("shipping_limit_date"))).alias("deadline"))
+    purchase = parse_time(F.col("order_purchase_timestamp"))
+    times = {ORDER_CREATED: purchase, PAYMENT_APPROVED: parse_time(F.col("order_approved_at")), SELLER_SHIPPING_DEADLINE_SET: F.col("deadline"),
+             SHIPPED_TO_CARRIER: parse_time(F.col("order_delivered_carrier_date")),
+             DELIVERED_TO_CUSTOMER: parse_time(F.col("order_delivered_customer_date")),
+             ORDER_TERMINATED: F.when(F.col("order_status").isin(*TERMINAL_EXPORT_STATUSES), purchase)}
+    milestones = known.join(deadlines, "order_id", "left").select(
+        "order_id", parse_time(F.col("order_estimated_delivery_date")).alias("estimated_delivery_date"),
+        F.inline(F.array(*[F.struct(F.lit(kind).alias("event_type"), t.alias("event_time")) for kind, t in times.items()])))
+    answers = {REVIEW_CREATED: "review_creation_date", REVIEW_ANSWERED: "review_answer_timestamp"}
+    reviews = tables["order_reviews"].join(known.select("order_id").distinct(), "order_id", "left_semi").select(
+        "order_id", F.lit(None).cast("timestamp_ntz").alias("estimated_delivery_date"),
+        F.inline(F.array(*[F.struct(F.lit(kind).alias("event_type"), parse_time(F.col(c)).alias("event_time")) for kind, c in answers.items()])))
+    return milestones.unionByName(reviews).filter("event_time IS NOT NULL")
+
+
 def log_order(order_id: str = "order_id") -> list[Column]:
     """The log's total order: time, type by code point, order id with NULLs last, then event id."""
     return [F.col("event_time"), F.col("event_type"), F.col(order_id).isNull(),

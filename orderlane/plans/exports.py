@@ -16,6 +16,8 @@ from orderlane.operators.events import log_order
 from orderlane.schemas import EXPORT_TABLES
 from orderlane.sources.tables import read_export_tables, read_table
 
+LOG_COLUMNS = ("event_id", "event_time", "event_type", "order_id")
+
 
 def _tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
     return read_export_tables(spark, folder) if names is None else read_export_tables(spark, folder, names)
@@ -68,52 +70,45 @@ def order_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def lifecycle_events(spark: SparkSession, folder: str) -> DataFrame:
     """Up to five milestone events per enriched order row."""
-    ev = EV.spelled_out(EV.SourceEvents(_tables(spark, folder)).order_events())
-    return ev.filter(F.col("event_type").isin(*EV.LIFECYCLE_TYPES)).select(
-        "order_id", "original_order_id", "event_type", "event_time",
-        "payment_type", "payment_value", "payment_installments",
-    )
+    ev = EV.SourceEvents(_tables(spark, folder)).order_events().filter(F.col("event_type").isin(*EV.LIFECYCLE_TYPES))
+    return EV.spelled_out(ev, "order_id", "original_order_id", "event_type", "event_time",
+                          "payment_type", "payment_value", "payment_installments")
 
 
 def termination_events(spark: SparkSession, folder: str) -> DataFrame:
     """A termination event for each order exported as canceled or unavailable."""
-    ev = EV.spelled_out(EV.SourceEvents(_tables(spark, folder)).order_events())
-    return ev.filter(F.col("event_type") == EV.ORDER_TERMINATED).select(
-        "order_id", "original_order_id", "event_time", "terminal_status"
-    )
+    ev = EV.SourceEvents(_tables(spark, folder)).order_events().filter(F.col("event_type") == EV.ORDER_TERMINATED)
+    return EV.spelled_out(ev, "order_id", "original_order_id", "event_time", "terminal_status")
 
 
 def review_events(spark: SparkSession, folder: str) -> DataFrame:
     """Created and answered events of every review row."""
     t = _tables(spark, folder, ("order_reviews", "shop_orders"))
     maps = I.surrogate_id_map(t, ("order", "review"))
-    return EV.spelled_out(EV.review_events(t["order_reviews"], maps)).select(
-        "order_id", "review_id", "original_review_id", "event_type", "event_time", "review_score"
-    )
+    return EV.spelled_out(EV.review_events(t["order_reviews"], maps),
+                          "order_id", "review_id", "original_review_id", "event_type", "event_time", "review_score")
 
 
 def union_events(spark: SparkSession, folder: str) -> DataFrame:
     """Order, termination and review events together, duplicates kept."""
-    return EV.SourceEvents(_tables(spark, folder)).all_events().select(
-        "event_type", "event_time", "order_id", "original_order_id", "original_review_id"
-    )
+    return EV.SourceEvents(_tables(spark, folder)).all_events(
+        "event_type", "event_time", "order_id", "original_order_id", "original_review_id")
 
 
 def timestamped_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every event with a valid time and its stable id."""
-    return EV.SourceEvents(_tables(spark, folder)).all_events().select(
-        "event_id", "event_type", "event_time", "original_order_id", "original_review_id"
-    )
+    return EV.SourceEvents(_tables(spark, folder)).all_events(
+        "event_id", "event_type", "event_time", "original_order_id", "original_review_id")
 
 
 def master_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The whole event log in time order with its position."""
-    return EV.master_event_stream(EV.SourceEvents(_tables(spark, folder)).all_events())
+    return EV.master_event_stream(EV.SourceEvents(_tables(spark, folder)).all_events(*LOG_COLUMNS))
 
 
 def event_log_prefix(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
     """The earliest ``n`` events of the log (0 means all)."""
-    return EV.event_log_prefix(EV.SourceEvents(_tables(spark, folder)).all_events(), n)
+    return EV.event_log_prefix(EV.SourceEvents(_tables(spark, folder)).all_events(*LOG_COLUMNS), n)
 
 
 def event_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,8 +134,13 @@ def order_state_from_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_kpi_from_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """From export tables to the daily delivery report in one job."""
-    return R.daily_kpi(R.delivery_features(_log_state(spark, folder)))
+    """From export tables to the daily delivery report in one job, reading only what the report needs."""
+    read_export_tables(spark, folder)  # a missing table fails the job, also one that is not read here
+    events = EV.report_events(_tables(spark, folder, ("shop_orders", "order_lines", "order_reviews")))
+    unused = {c: F.lit(None) for c in ("customer_id", "seller_id", "product_id", "customer_state", "total_price", "total_freight",
+                                       "payment_type", "payment_value", "review_score")}
+    state = fold_events(events.withColumns(unused), F.struct("event_time", "event_type"))
+    return R.daily_kpi(R.delivery_features(state))
 
 
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
