@@ -9,6 +9,7 @@ from orderlane.operators import audit as A
 from orderlane.operators import enrich as E
 from orderlane.operators import events as EV
 from orderlane.operators import ids as I
+from orderlane.operators import planning as P
 from orderlane.operators import reports as R
 from orderlane.operators import summaries as SM
 from orderlane.operators.fold import fold_events
@@ -146,3 +147,8 @@ def daily_kpi_from_sources(spark: SparkSession, folder: str) -> DataFrame:
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Export rows whose times, references or repeats would drop, thin out or double events, counted by check."""
     return A.source_audit({name: read_table(spark, folder, name) for name in EXPORT_TABLES})
+
+
+def sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders, items, revenue and freight, alone and by customer state, product category and both."""
+    return P.sales_report(_tables(spark, folder, ("shop_orders", "order_lines", "buyers", "products", "category_names")))

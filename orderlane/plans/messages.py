@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlane.operators import histories as H
+from orderlane.operators import planning as P
 from orderlane.operators import reports as R
 from orderlane.operators import state as S
 from orderlane.operators import validate as V
@@ -264,3 +265,19 @@ def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
 def lifecycle_stage_times(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchase month, how many orders got through each stage to delivery, and how long it took."""
     return H.lifecycle_stage_times(_state(spark, folder))
+
+
+def daily_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar day, orders open, waiting for the carrier, in transit and past their estimate."""
+    return P.daily_backlog(_state(spark, folder, corrected=True))
+
+
+def delay_review_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """By days early or late against the estimate, how many orders were reviewed and how well."""
+    return P.delay_review_scores(_state(spark, folder))
+
+
+def delivery_promises(spark: SparkSession, folder: str, percent: int = 95) -> DataFrame:
+    """Per route between states, the days promised and those that would have kept ``percent`` % of orders on time."""
+    first = V.first_copies(V.accepted_messages(_messages(spark, folder)))
+    return P.delivery_promises(_state(spark, folder, corrected=True), V.decode_payload(first, fields=("seller_state",), checked=True), percent)

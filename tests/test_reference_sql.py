@@ -52,6 +52,10 @@ CASES = {
     "category_delay": (messages.category_delay, "category_delay"),
     "late_arrivals": (messages.late_arrivals, "late_arrivals"),
     "order_status_history": (messages.order_status_history, "order_status_history"),
+    "daily_backlog": (messages.daily_backlog, "daily_backlog"),
+    "delay_review_scores": (messages.delay_review_scores, "delay_review_scores"),
+    "delivery_promises": (messages.delivery_promises, "delivery_promises"),
+    "sales_report": (exports.sales_report, "sales_report"),
     "source_audit": (exports.source_audit, "source_audit"),
     "surrogate_id_map": (exports.surrogate_id_map, "surrogate_id_map"),
     "write_id_maps": (publishing.write_id_maps_job, "surrogate_id_map"),
