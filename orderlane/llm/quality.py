@@ -184,13 +184,9 @@ def with_evidence(docs: DataFrame, classifiers: list[Classifier], text_col: str
     return docs.withColumn(name, evidence(F.col(text_col).cast("string")))
 
 
-def _shrunk(groups: DataFrame, above: Column, strength: float) -> Column:
-    return (F.col("bad") + strength * above) / (F.col("n") + strength)
-
-
-def _strength(groups: DataFrame, above: Column) -> float:
+def _strength(groups: DataFrame, n: str, bad: str, above: Column) -> float:
     """The beta prior's weight in documents: how little the groups' rates spread beyond chance."""
-    rate, n = F.col("bad") / F.col("n"), F.col("n")
+    rate, n = F.col(bad) / F.col(n), F.col(n)
     spread, chance = groups.agg(
         F.sum(n * (rate - above) ** 2) / F.sum(n), F.sum(above * (1 - above)) / F.sum(n)).first()
     level = groups.agg(F.sum(n * above * (1 - above)) / F.sum(n)).first()[0]
@@ -199,22 +195,32 @@ def _strength(groups: DataFrame, above: Column) -> float:
     return float(np.clip(level / max(spread - chance, 1e-9) - 1, 1, 1e6))
 
 
-def with_site_rates(scored: DataFrame, site: Column, section: Column, name: str = "bad") -> DataFrame:
+def with_site_rates(scored: DataFrame, site: Column, section: Column, name: str = "bad", prefix: str = "") -> DataFrame:
     """``scored`` with ``probability``: its own evidence weighed against its site's and section's rates.
 
-    Null sites and sections are groups of their own.
+    ``site_rate`` and ``section_rate`` are those of the other documents there, so that no evidence
+    counts twice: the only document of a site is judged by its own evidence and the corpus. Null
+    sites and sections are groups of their own, repeated rows count as often as they come, and an
+    empty table gives an empty result. ``prefix`` sets the three new columns apart from others.
     """
     rows = scored.withColumns({"__site": F.coalesce(site.cast("string"), F.lit("")), "__section": F.coalesce(section.cast("string"), F.lit(""))})
-    sections = rows.groupBy("__site", "__section").agg(F.count("*").alias("n"), F.sum(name).alias("bad"))
-    sites = sections.groupBy("__site").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    n, bad = sites.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0.0))).first()
+    sections = rows.groupBy("__site", "__section").agg(F.count("*").alias("__n"), F.sum(name).alias("__sum"))
+    sites = sections.groupBy("__site").agg(F.sum("__n").alias("__site_n"), F.sum("__sum").alias("__site_sum"))
+    n, bad = sites.agg(F.coalesce(F.sum("__site_n"), F.lit(0)), F.coalesce(F.sum("__site_sum"), F.lit(0.0))).first()
     overall = (bad + 0.5) / (n + 1)
-    sites = sites.select("__site", _shrunk(sites, F.lit(overall), _strength(sites, F.lit(overall))).alias("site_rate"))
-    sections = sections.join(sites, "__site")
-    sections = sections.select("__site", "__section", "site_rate", _shrunk(sections, F.col("site_rate"), _strength(sections, F.col("site_rate"))).alias("section_rate"))
-    # As a table of known size, the rates can travel to the documents instead of the other way round.
-    sections = stored(sections, "section-rates")
+
+    def shrunk(n: str, bad: str, above: Column, strength: float, less: Column | int = 0, own: Column | float = 0.0) -> Column:
+        return F.greatest(F.col(bad) - own + strength * above, F.lit(1e-12)) / (F.col(n) - less + strength)
+
+    site_strength = _strength(sites, "__site_n", "__site_sum", F.lit(overall))
+    # As a table of known size, the sums can travel to the documents instead of the other way round.
+    sections = stored(sections.join(sites, "__site"), "section-sums")
+    strength = _strength(sections, "__n", "__sum", shrunk("__site_n", "__site_sum", F.lit(overall), site_strength))
     odds = lambda p: F.log(p / (1 - p))
     own = F.least(F.greatest(F.col(name), F.lit(1e-9)), F.lit(1 - 1e-9))
-    total = odds(own) + odds(F.col("section_rate")) - float(np.log(overall / (1 - overall)))
-    return rows.join(sections, ["__site", "__section"]).withColumn("probability", 1 / (1 + F.exp(-total))).drop("__site", "__section")
+    others = rows.join(sections, ["__site", "__section"])
+    others = others.withColumn(f"{prefix}site_rate", shrunk("__site_n", "__site_sum", F.lit(overall), site_strength, 1, F.col(name)))
+    others = others.withColumn(f"{prefix}section_rate", shrunk("__n", "__sum", F.col(f"{prefix}site_rate"), strength, 1, F.col(name)))
+    rate = F.least(F.col(f"{prefix}section_rate"), F.lit(1 - 1e-9))
+    total = odds(own) + odds(rate) - float(np.log(overall / (1 - overall)))
+    return others.withColumn(f"{prefix}probability", 1 / (1 + F.exp(-total))).drop("__site", "__section", "__n", "__sum", "__site_n", "__site_sum")
