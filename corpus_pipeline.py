@@ -22,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     columns = docs.columns
     classifiers = Q.train_classifiers(docs, text_table(spark, folder, "labels"))
     scored = stored(Q.with_evidence(docs, classifiers, name="__bad"), "scored-documents")
-    return Q.with_site_rates(scored, F.col("source"), F.col("lang"), "__bad").filter("probability < 0.5").select(*columns)
+    return Q.with_site_rates(scored, F.col("source"), F.col("lang"), "__bad", "__").filter("__probability < 0.5").select(*columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
