@@ -41,14 +41,14 @@ def running(df: DataFrame, keys: list[str], order: list[str], **totals: tuple[Ca
     # The lower 33 bits of monotonically_increasing_id() count rows within a partition.
     rows = rows.withColumn(_PART, F.shiftright(_ROW, 33)).withColumn(_GROUP, F.struct(*keys) if keys else F.struct(F.lit(0)))
 
-    heads = F.broadcast(rows.groupBy(_PART).agg(F.min(_GROUP).alias("head")).select("head").distinct())
-    pieces = rows.join(heads, F.col(_GROUP).eqNullSafe(F.col("head")), "left_semi").groupBy(_GROUP, _PART).agg(
+    heads = F.broadcast(rows.groupBy(_PART).agg(F.min(_GROUP).alias("__head")).select("__head").distinct())
+    pieces = rows.join(heads, F.col(_GROUP).eqNullSafe(F.col("__head")), "left_semi").groupBy(_GROUP, _PART).agg(
         *[f(f"__in_{name}").alias(f"__of_{name}") for name, (f, _) in totals.items()])
     earlier = Window.partitionBy(_GROUP).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    carried = pieces.select(F.col(_GROUP).alias("piece"), F.col(_PART).alias("part"),
+    carried = pieces.select(F.col(_GROUP).alias("__piece"), F.col(_PART).alias("__piece_part"),
                             *[f(f"__of_{name}").over(earlier).alias(f"__of_{name}") for name, (f, _) in totals.items()])
 
     before = Window.partitionBy(_PART, *keys).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)
     scanned = rows.withColumns({name: f(f"__in_{name}").over(before) for name, (f, _) in totals.items()})
-    joined = scanned.join(F.broadcast(carried), (F.col(_PART) == F.col("part")) & F.col(_GROUP).eqNullSafe(F.col("piece")), "left")
+    joined = scanned.join(F.broadcast(carried), (F.col(_PART) == F.col("__piece_part")) & F.col(_GROUP).eqNullSafe(F.col("__piece")), "left")
     return joined.select(*columns, *[COMBINED[f](F.col(f"__of_{name}"), F.col(name)).alias(name) for name, (f, _) in totals.items()])
