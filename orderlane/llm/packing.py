@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 from orderlane.llm.storage import stored
 from orderlane.llm.token_transducer import byte_characters
+from orderlane.operators.scans import running
 
-#: A source with at least this share of the rows has a queue of its own; all others share one.
+#: A source with at least this share of the rows has a queue of its own, kept to its share by the
+#: token. The others share one queue, in which each is spread evenly, by the document.
 OWN_QUEUE_SHARE = 1 / 1000
 WINDOW_SEQUENCES = 256
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -114,6 +116,20 @@ def _queues(rows: DataFrame, weights: dict[str, float] | None) -> dict[str | Non
     return {s: i + 1 for i, s in enumerate(sorted(large | set(weights or ()), key=lambda s: (s is None, s)))}
 
 
+def _spread(tokens: DataFrame) -> DataFrame:
+    """``part``, ``row`` and place ``behind`` of the documents in the shared queue.
+
+    A document comes where as much of the queue has passed as of its own source, so every stretch
+    of the queue holds all its sources in their proportions.
+    """
+    shared = tokens.filter("queue = 0").select("source", "part", "row", "n")
+    sizes = shared.groupBy("source").agg(F.sum("n").alias("size"))
+    passed = running(shared, ["source"], ["part", "row"], passed=(F.sum, "n"))
+    due = passed.join(sizes, passed["source"].eqNullSafe(sizes["source"])).select(
+        ((F.coalesce("passed", F.lit(0)) + F.col("n") / 2) / F.col("size")).alias("due"), "part", "row", "n")
+    return running(due, [], ["due", "part", "row"], behind=(F.sum, "n")).select("part", "row", F.coalesce("behind", F.lit(0)).alias("behind"))
+
+
 def packed_sequences(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                      source_col: str = "source", weights: dict[str, float] | None = None, length: int = 1024,
                      end_id: int = 0, window: int = WINDOW_SEQUENCES) -> DataFrame:
@@ -131,7 +147,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
     id_type = rows.schema["id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part, ends = byte_encoding(tokenizer), TaskContext.get().partitionId(), defaultdict(int)
+        encoding, part, ends, row = byte_encoding(tokenizer), TaskContext.get().partitionId(), defaultdict(int), 0
         width = np.uint16 if encoding.max_token_value < 1 << 16 else np.uint32
         for batch in batches:
             queue = [queues.get(s, 0) for s in batch.column(1).to_pylist()]
@@ -142,10 +158,11 @@ def packed_sequences(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
                 sizes.append(len(tokens) + 1)
                 starts.append(ends[q])
                 ends[q] += sizes[-1]
-            columns = [pa.array([part] * len(queue), pa.int32()), pa.array(queue, pa.int32()), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "part", "queue", "at", "n", "ids"])
+            rows, row = range(row, row + len(queue)), row + len(queue)
+            columns = [batch.column(1), pa.array([part] * len(queue), pa.int32()), pa.array(rows, pa.int64()), pa.array(queue, pa.int32()), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "source", "part", "row", "queue", "at", "n", "ids"])
 
-    tokens = stored(rows.mapInArrow(encode, f"id {id_type}, part int, queue int, at long, n long, ids binary"), "token-ids")
+    tokens = stored(rows.mapInArrow(encode, f"id {id_type}, source string, part int, row long, queue int, at long, n long, ids binary"), "token-ids")
     parts = tokens.groupBy("part", "queue").agg(F.sum("n").alias("n"))
     before = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stored(parts.select("part", "queue", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("behind")), "queue-offsets")
@@ -175,7 +192,11 @@ def packed_sequences(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
                 [batch.column(0).take(pa.array(row, pa.int64())), *map(pa.array, (start, size)), pa.array(ids, pa.binary()), *map(pa.array, (n, sequence, offset))],
                 ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    placed = tokens.join(offsets.drop("n"), ["part", "queue"]).select("id", "queue", "at", "n", "behind", "ids")
+    columns = ["id", "queue", "at", "n", "behind", "ids"]
+    placed = tokens.join(offsets.drop("n"), ["part", "queue"]).select(*columns)
+    if sizes[0]:
+        shared = tokens.filter("queue = 0").withColumn("at", F.lit(0).cast("long")).join(_spread(tokens), ["part", "row"])
+        placed = placed.filter("queue > 0").unionByName(shared.select(*columns))
     return placed.mapInArrow(place, f"id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
