@@ -190,9 +190,9 @@ def payload_json() -> Column:
 class SourceEvents:
     """Id maps and events of one set of export tables, built once and reused."""
 
-    def __init__(self, tables: dict[str, DataFrame]):
+    def __init__(self, tables: dict[str, DataFrame], maps: DataFrame | None = None):
         self.tables = tables
-        self.maps = surrogate_id_map(tables)
+        self.maps = surrogate_id_map(tables) if maps is None else maps
         self.enriched = enrich_distinct(tables)
         self.payloaded = base_payload(with_readable_ids(self.enriched, self.maps))
 

@@ -37,13 +37,22 @@ def source_ids(tables: dict[str, DataFrame], maps=tuple(ID_SOURCES)) -> DataFram
     return out.distinct()
 
 
-def surrogate_id_map(tables: dict[str, DataFrame], maps=tuple(ID_SOURCES)) -> DataFrame:
+def surrogate_id_map(tables: dict[str, DataFrame], maps=tuple(ID_SOURCES), known: DataFrame | None = None) -> DataFrame:
     """One row per map and original id with its readable id.
 
-    Numbers above 999999 keep all their digits (``%06d`` pads, never cuts).
+    Numbers above 999999 keep all their digits (``%06d`` pads, never cuts). With ``known``, the rows
+    of earlier maps, only the ids that these lack are returned, numbered on from the highest there.
     """
-    ranked = attach_positions(source_ids(tables, maps), [F.col("map_name"), F.col("original_id")])
+    ids = source_ids(tables, maps)
+    if known is not None:
+        ids = ids.join(known, ["map_name", "original_id"], "left_anti")
+    ranked = attach_positions(ids, [F.col("map_name"), F.col("original_id")])
     starts = ranked.groupBy("map_name").agg((F.min("position") - 1).alias("__start"))
+    if known is not None:
+        number = F.substring_index("readable_id", "-", -1).cast("bigint")
+        taken = known.groupBy("map_name").agg(F.max(number).alias("__taken"))
+        starts = starts.join(taken, "map_name", "left").select(
+            "map_name", (F.col("__start") - F.coalesce("__taken", F.lit(0))).alias("__start"))
     prefix = F.create_map(*[x for name in maps for x in (F.lit(name), F.lit(ID_PREFIXES[name]))])
     return (
         ranked.join(F.broadcast(starts), "map_name")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from orderlane.operators import events as EV
 from orderlane.operators import reports as R
-from orderlane.operators.ids import ID_SOURCES, id_map
+from orderlane.operators.ids import ID_SOURCES, id_map, surrogate_id_map
+from orderlane.operators.log_growth import LOG_COLUMNS, lacking_events
 from orderlane.sources.export_csv import CSV_ROUND_TRIP_OPTIONS, CSV_WRITE_OPTIONS
 from orderlane.sources.messages import read_event_log, read_event_messages, write_event_log
-from orderlane.sources.published import publish, read_published
-from orderlane.sources.tables import read_export_tables, work_folder
+from orderlane.sources.published import publish, read_all_published, read_published
+from orderlane.sources.tables import materialised, read_export_tables, work_folder
 
 REPORT_EXPORTS = ("daily_kpi", "seller_performance", "order_delivery_metrics")
 
@@ -69,14 +70,29 @@ def write_event_log_job(spark: SparkSession, folder: str, out: str | None = None
 
 
 def write_id_maps_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    from orderlane.operators.ids import surrogate_id_map
-
     out = out or work_folder(spark, "id-maps")
     tables = read_export_tables(spark, folder, ("shop_orders", "buyers", "sellers", "products", "order_reviews"))
     write_id_maps(surrogate_id_map(tables), out)
     return read_id_maps(spark, out)
 
 
+def extend_event_log(tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Add to the log under ``out`` the events that it lacks of an export; return the whole log.
+
+    New source ids are numbered on from those already given, and ``load`` tells which export brought
+    an event. Nothing stored is rewritten: each load adds its own rows of ids and events, which
+    count together once both are complete. Loading an export again adds nothing.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    known, log = (read_all_published(spark, out, name) for name in ("id_maps", "event_log"))
+    new_ids = materialised(surrogate_id_map(tables, known=known), "new-ids")
+    source = EV.SourceEvents(tables, new_ids if known is None else known.unionByName(new_ids))
+    load = 1 if log is None else (log.agg(F.max("load")).first()[0] or 0) + 1
+    added = lacking_events(source.distinct_events(), log).orderBy(*EV.log_order()).withColumn("load", F.lit(load))
+    publish({"id_maps": new_ids, "event_log": added}, out)
+    return read_all_published(spark, out, "event_log").select(*LOG_COLUMNS, "load")
+
+
 # -- reports ---------------------------------------------------------------
 def report_frames(state: DataFrame) -> dict[str, DataFrame]:
     """Daily, seller and per-order delivery reports from one state snapshot."""

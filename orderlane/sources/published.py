@@ -49,3 +49,12 @@ def read_published(spark: SparkSession, folder: str, name: str, fmt: str = "parq
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(f"{folder}/{name}/version={version}")
+
+
+def read_all_published(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """Every published version of a table together, for tables whose versions only add rows; None before the first."""
+    try:
+        listed = spark.read.parquet(f"{folder}/versions").select("version").distinct().toArrow()["version"].to_pylist()
+    except AnalysisException:
+        return None
+    return spark.read.parquet(*[f"{folder}/{name}/version={version}" for version in sorted(listed)])
