@@ -4,14 +4,15 @@ Vectors are centred, turned by a learned rotation and cut to signs, which gives
 keep neighbours close. Each code is indexed under each of its eight bytes. If two codes differ in
 at most r bits, one of their bytes differs in at most r // 8 bits, so looking up all bytes that
 near finds every code within r. The codes found are checked, and their vectors ranked by exact
-distance. The radius is learned too: the least that holds nearly all true neighbours of a sample.
+distance. The radius is learned too: the least that holds nearly all true neighbours, among all
+vectors, of some sample queries. A query that finds too few codes within it is asked again without one.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from orderlane.llm.storage import stored
 
 BITS, PARTS = 64, 8
-#: The rotation and the radius are learned from at most this many vectors, picked by a hash of their ids.
-SAMPLE, SAMPLE_QUERIES = 10_000, 400
+#: The rotation is learned from at most ``SAMPLE`` vectors, picked by a hash of their ids, and the radius
+#: from the neighbours that the first ``SAMPLE_QUERIES`` of these have among all vectors.
+SAMPLE, SAMPLE_QUERIES = 10_000, 200
 SHARD_ROWS = 8192
-#: Share of a sample's true neighbours that the radius must hold.
+#: Share of the sample queries' true neighbours that the radius must hold.
 HELD = 0.985
 
 
@@ -39,7 +41,7 @@ class Codes:
         return np.packbits(signs, axis=1).view(np.uint64).ravel()
 
 
-def _fit(vectors: np.ndarray, k: int, rounds: int = 30) -> Codes:
+def _fit(vectors: np.ndarray, rounds: int = 30) -> Codes:
     """Principal directions, turned until their signs lose least (at most ``BITS`` of them, fewer are repeated at random)."""
     rng = np.random.default_rng(1)
     mean = vectors.mean(0)
@@ -55,16 +57,32 @@ def _fit(vectors: np.ndarray, k: int, rounds: int = 30) -> Codes:
     whole = directions @ turn
     if wide < BITS:
         whole = np.hstack([whole, directions @ rng.normal(size=(wide, BITS - wide))])
-    codes = Codes(mean, whole, BITS)
-    coded = codes.of(vectors)
-    norms, near = (vectors**2).sum(1), []
-    for i in range(min(SAMPLE_QUERIES, len(vectors))):
-        apart = norms - 2 * vectors @ vectors[i]
-        apart[i] = np.inf
-        best = np.argpartition(apart, min(k, len(apart) - 1))[:k]
-        near.append(np.bitwise_count(coded[best] ^ coded[i]))
-    codes.radius = int(np.quantile(np.concatenate(near), HELD, method="higher")) if near else BITS
-    return codes
+    return Codes(mean, whole, BITS)
+
+
+def _learned_radius(rows: DataFrame, ids: np.ndarray, asked: np.ndarray, codes: Codes, k: int) -> int:
+    """The least number of bits that holds ``HELD`` of the ``k`` nearest of all ``rows`` to the vectors ``asked``."""
+    own, norms = codes.of(asked), (asked**2).sum(1)[:, None]
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apart, bits = np.empty((len(asked), 0)), np.empty((len(asked), 0), np.uint8)
+        for batch in batches:
+            if not len(batch):
+                continue
+            part = _matrix(batch.column(1))
+            far = norms - 2 * asked @ part.T + (part**2).sum(1)
+            far[ids[:, None] == np.asarray(batch.column(0))] = np.inf
+            apart, bits = np.hstack([apart, far]), np.hstack([bits, np.bitwise_count(own[:, None] ^ codes.of(part))])
+            if apart.shape[1] > k:
+                best = np.argpartition(apart, k - 1, axis=1)[:, :k]
+                apart, bits = np.take_along_axis(apart, best, 1), np.take_along_axis(bits, best, 1)
+        query = np.repeat(np.arange(len(asked)), apart.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(apart.ravel()), pa.array(bits.ravel().astype(np.int32))], ["query", "apart", "bits"])
+
+    found = rows.select("id", "vector").mapInArrow(nearest, "query long, apart double, bits int").filter("apart < double('inf')")
+    first = F.row_number().over(Window.partitionBy("query").orderBy("apart", "bits"))
+    held = found.withColumn("place", first).filter(F.col("place") <= k).agg(F.percentile("bits", HELD)).first()[0]
+    return BITS if held is None else int(np.ceil(held))
 
 
 class Shard:
@@ -81,6 +99,8 @@ class Shard:
 
     def within(self, code: np.uint64) -> np.ndarray:
         """Rows whose codes differ from ``code`` in at most the radius."""
+        if self.codes.radius >= BITS:
+            return np.arange(len(self.ids))
         found = np.zeros(len(self.ids), bool)
         for p, byte in enumerate(np.array([code]).view(np.uint8)):
             for probe in (self.masks ^ byte).tolist():
@@ -89,10 +109,8 @@ class Shard:
         return rows[np.bitwise_count(self.coded[rows] ^ code) <= self.codes.radius]
 
     def nearest(self, query: int, vector: np.ndarray, code: np.uint64, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` nearest rows but the query's own; of all rows if too few codes are within the radius."""
+        """The ``k`` nearest rows within the radius, but for the query's own."""
         rows = self.within(code)
-        if (self.ids[rows] != query).sum() < k:
-            rows = np.arange(len(self.ids))
         rows = rows[self.ids[rows] != query]
         apart = np.sqrt(((self.vectors[rows] - vector) ** 2).sum(1))
         best = np.lexsort((self.ids[rows], apart))[:k]
@@ -116,8 +134,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id_col: str = "vec_id",
     Distances are Euclidean, in double precision on the original vectors; ties go to the smaller id.
     Vectors that are null, all zero, or hold nulls or values that are not finite take no part, nor do
     those whose length is not the most common one, nor rows without an id. Rows that repeat a
-    vector's id are candidates as often as they come, but never for queries of that id. With ``k``
-    or fewer candidates all are returned; an empty table gives an empty result.
+    vector's id are candidates as often as they come, but never for queries of that id, and each id is
+    asked once, by its smallest vector. With ``k`` or fewer candidates all are returned; an empty
+    table gives an empty result.
 
     The vectors are dealt into shards of about ``SHARD_ROWS``; every query visits every shard, which
     returns its nearest, and the best of those are kept.
@@ -125,16 +144,34 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id_col: str = "vec_id",
     spark = vectors.sparkSession
     rows = _usable(vectors, id_col, vector_col)
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    result = "query long, id long, distance double"
     if sizes is None:
         return spark.createDataFrame([], "query long, rank int, id long, distance double")
     rows = rows.filter(F.size("vector") == sizes["size"])
     total = rows.count()
     shards = -(-total // SHARD_ROWS)
+    codes = learned_codes(rows, k)
+    asked = _usable(vectors.filter(queries), id_col, vector_col).filter(F.size("vector") == sizes["size"])
+    asked = stored(asked.groupBy("id").agg(F.min("vector").alias("vector")), "vector-queries")
+    found = stored(_search(rows, asked, codes, shards, k), "near-vectors")
+    enough = found.groupBy(F.col("query").alias("id")).count().filter(F.col("count") >= k)
+    again = stored(asked.join(enough, "id", "left_anti"), "queries-without-neighbours")
+    if not again.isEmpty():
+        found = found.join(again.select(F.col("id").alias("query")), "query", "left_anti").unionByName(
+            _search(rows, again, replace(codes, radius=BITS), shards, k))
+    best = Window.partitionBy("query").orderBy("distance", "id")
+    return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query", "rank", "id", "distance")
+
+
+def learned_codes(rows: DataFrame, k: int) -> Codes:
+    """Codes and search radius for the ``id`` and ``vector`` of ``rows``, which are all of one length."""
     sample = stored(rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE), "vector-sample").toArrow()
-    codes = _fit(_matrix(sample["vector"].combine_chunks()), k)
-    asked = vectors.filter(queries)
-    asked = _usable(asked, id_col, vector_col).filter(F.size("vector") == sizes["size"])
+    ids, matrix = np.asarray(sample["id"]), _matrix(sample["vector"].combine_chunks())
+    codes = _fit(matrix)
+    return replace(codes, radius=_learned_radius(rows, ids[:SAMPLE_QUERIES], matrix[:SAMPLE_QUERIES], codes, k))
+
+
+def _search(rows: DataFrame, asked: DataFrame, codes: Codes, shards: int, k: int) -> DataFrame:
+    """``query``, ``id`` and ``distance`` of each shard's ``k`` nearest within the radius to every vector of ``asked``."""
     indexed = rows.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "id", "vector")
     visits = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "id", "vector")
 
@@ -160,6 +197,4 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id_col: str = "vec_id",
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), query)), pa.array(found), pa.array(apart)], ["query", "id", "distance"])
 
     dealt = indexed.unionByName(visits).repartition(F.col("shard")).sortWithinPartitions("shard", "asks")
-    best = Window.partitionBy("query").orderBy("distance", "id")
-    return dealt.mapInArrow(search, result).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
-        "query", "rank", "id", "distance")
+    return dealt.mapInArrow(search, "query long, id long, distance double")
