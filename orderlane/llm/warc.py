@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Payloads below this size are kept in their own record, however often they recur.
 LEAST_SHARED_BYTES = 100
+#: What a revisit record has to declare: its payload is that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LINE = "\r\n"
 
 
@@ -26,9 +28,10 @@ def _header(captured_at: str):
     field = lambda name, value: F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(LINE))).otherwise("")
     record = lambda value: F.concat(F.lit("<urn:page:"), value.cast("string"), F.lit(">"))
     return F.concat(
-        F.lit("WARC/1.1" + LINE), field("WARC-Type", F.col("kind")), field("WARC-Record-ID", record(F.coalesce("id", F.lit(-1)))),
+        F.lit("WARC/1.1" + LINE), field("WARC-Type", F.col("kind")), field("WARC-Record-ID", F.coalesce(record(F.col("id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
         field("WARC-Date", F.lit(captured_at)), field("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " ")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))), field("WARC-Refers-To", record(F.col("refers_to"))),
+        field("WARC-Profile", F.when(F.col("kind") == "revisit", SAME_PAYLOAD)),
         field("Content-Type", F.lit("text/html; charset=utf-8")),
         field("Content-Length", F.when(F.col("kind") == "revisit", F.lit(0)).otherwise(F.col("size"))), F.lit(LINE))
 
@@ -40,7 +43,8 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     Of records with equal payloads of at least ``LEAST_SHARED_BYTES``, the one with the smallest id
     is the response and the others are revisits that refer to it. A null body is an empty payload, a
     null url leaves its header line out. Of repeated rows of the response all stay responses. Rows
-    without an id are responses of their own unless a row with an id has the same payload.
+    without an id are responses of their own unless a row with an id has the same payload; their
+    records are named at random and read back without an id.
     """
     records = _records(pages, id_col, url_col, body_col)
     first = records.groupBy("digest").agg(F.min("id").alias("first"))
