@@ -37,9 +37,13 @@ def canonical_lines(text: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...] = KNOWN_LICENSES) -> DataFrame:
-    """``license`` and ``digest`` of each known text."""
+    """``license`` and ``digest`` of each known text.
+
+    There are as many rows as texts in ``known``, so they are sent to every task instead of shuffling
+    the lines that are looked up.
+    """
     texts = spark.createDataFrame(list(known), "license string, text string")
-    return texts.select("license", F.sha2(F.array_join(canonical_lines(F.col("text")), " "), 256).alias("digest")).dropDuplicates(["digest"])
+    return F.broadcast(texts.select("license", F.sha2(F.array_join(canonical_lines(F.col("text")), " "), 256).alias("digest")).dropDuplicates(["digest"]))
 
 
 def license_scan(docs: DataFrame, digests: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
