@@ -29,9 +29,9 @@ def stream_event_log(spark: SparkSession, folder: str, out: str | None = None, f
     return consume.read_delivery_log(spark, out)
 
 
-def _follow(spark: SparkSession, folder: str, out: str, name: str, derive: Callable[[DataFrame], DataFrame], on_commit=None,
-            files_per_batch: int = 1) -> DataFrame:
-    drain(consume.start_store(message_stream(spark, folder, files_per_batch), out))
+def _follow(spark: SparkSession, folder: str, out: str, name: str, derive: Callable[[DataFrame], DataFrame],
+            on_commit=None) -> DataFrame:
+    drain(consume.start_store(message_stream(spark, folder), out))
     drain(consume.start_orders(spark, out, name, derive, on_commit))
     return read_published(spark, f"{out}/{name}", name).drop("version")
 

@@ -4,6 +4,10 @@ Messages are checked once and appended to a stored table by Spark's own file sin
 every row exactly once over retries and restarts: accepted ones make up the live feed, with
 redeliveries, and the others the quarantine. Tables keyed by order (states, timelines, alerts)
 follow that table with a progress of their own and update the orders that new messages concern.
+
+An update of such a table reads the stored feed and writes the table anew, however little is new.
+It therefore takes in everything stored since the last one: a backlog costs one update instead of
+one for every few files, and a running job catches up in fewer, larger steps when it falls behind.
 """
 
 from __future__ import annotations
@@ -24,9 +28,14 @@ STORED = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in MESSAGE_S
 FEED_COLUMNS = ("received_seq", "event_id", "event_time", "event_type", "order_id", "payload_json", "consumed_at")
 
 
-def message_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The stored messages of ``folder`` as a stream of so many files a batch, with their declared schema."""
-    return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/event_messages*.parquet")
+def message_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None, batch_bytes: int = 512 << 20) -> DataFrame:
+    """The stored messages of ``folder`` as a stream with their declared schema.
+
+    A batch holds files of about ``batch_bytes`` together, enough to keep many tasks busy, or
+    ``files_per_batch`` files where that is given.
+    """
+    bound = ("maxBytesPerTrigger", batch_bytes) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(MESSAGE_SCHEMA).option(*bound).parquet(f"{folder}/event_messages*.parquet")
 
 
 def drain(*queries: StreamingQuery) -> None:
@@ -58,7 +67,7 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_orders(spark: SparkSession, folder: str, name: str, derive: Callable[[DataFrame], DataFrame],
-                 on_commit: Callable[[DataFrame], None] | None = None, trigger: dict | None = None, files_per_batch: int = 16) -> StreamingQuery:
+                 on_commit: Callable[[DataFrame], None] | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Keep the table ``name``, which ``derive`` makes of an order's events, up to date with the stored feed.
 
     ``on_commit`` gets the table after each update, once its new version is current.
@@ -69,7 +78,7 @@ def start_orders(spark: SparkSession, folder: str, name: str, derive: Callable[[
         if on_commit is not None:
             on_commit(table)
 
-    stored = spark.readStream.schema(STORED).option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/messages")
+    stored = spark.readStream.schema(STORED).parquet(f"{folder}/messages")
     return (_feed(stored).writeStream.option("checkpointLocation", f"{folder}/progress/{name}").foreachBatch(update)
             .trigger(**(trigger or {"availableNow": True})).start())
 

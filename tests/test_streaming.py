@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlane.operators import reports as R
 from orderlane.operators.histories import delivery_alerts
 from orderlane.operators.state import order_state, order_timeline
+from orderlane.operators.upserts import states_of
 from orderlane.operators.validate import accepted_messages, first_copies, rejected_messages
 from orderlane.plans import messages as jobs
 from orderlane.plans import streams
@@ -63,6 +64,14 @@ def test_streamed_tables_equal_batch_tables(spark, messages, scratch_dir, job, e
     assert _rows(consume.read_quarantine(spark, out).select(*rejected.columns)) == _rows(rejected)
 
 
+def test_a_backlog_of_many_files_costs_one_update_of_the_order_table(spark, messages, scratch_dir):
+    out, updates = f"{scratch_dir}/out", []
+    messages.repartition(20).write.parquet(f"{scratch_dir}/event_messages.parquet")
+    consume.drain(consume.start_store(consume.message_stream(spark, scratch_dir, files_per_batch=2), out))
+    consume.drain(consume.start_orders(spark, out, "order_state", states_of, updates.append))
+    assert len(updates) == 1 and _rows(updates[0]) == _rows(order_state(messages))
+
+
 def test_fan_out_consumers_agree(spark):
     rows = {r.consumer: (r.messages_received, r.distinct_events)
             for r in streams.fan_out_events(spark, data_dir("sf0.001")).collect()}
