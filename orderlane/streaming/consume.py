@@ -100,7 +100,8 @@ def start_delivery_log(stream: DataFrame, folder: str) -> StreamingQuery:
     def deliver(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)}).write.mode("append").parquet(f"{folder}/delivered")
-        batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode("append").parquet(f"{folder}/attempts")
+        complete = batch.sparkSession.range(batch_id, batch_id + 1, numPartitions=1).select(F.col("id").alias("batch_id"), F.lit(attempt).alias("attempt"))
+        complete.write.mode("append").parquet(f"{folder}/attempts")
 
     return stream.writeStream.option("checkpointLocation", f"{folder}/progress/delivered").foreachBatch(deliver).trigger(availableNow=True).start()
 

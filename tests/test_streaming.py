@@ -48,6 +48,12 @@ def test_stream_delivers_each_row_once_in_bounded_batches(spark, messages, scrat
     assert [r[0] for r in out.select("batch_id").distinct().orderBy("batch_id").collect()] == [0, 1, 2, 3, 4]
 
 
+def test_a_delivered_batch_is_recorded_by_one_task(spark, messages, scratch_dir):
+    store(messages, scratch_dir, [0, 1])
+    streams.stream_event_log(spark, scratch_dir, f"{scratch_dir}/out")
+    assert len(spark.read.parquet(f"{scratch_dir}/out/attempts").inputFiles()) == 2
+
+
 @pytest.mark.parametrize("job, expected", [
     (streams.ingest_order_state, order_state),
     (streams.ingest_order_timeline, order_timeline),
