@@ -40,18 +40,19 @@ def _col(c: Column | str) -> Column:
 def is_single_json_object(text: Column | str) -> Column:
     """True when the text is exactly one JSON object (surrounding blanks allowed).
 
-    Wrapping the text in brackets turns "one value and nothing after it" into
-    "an array of length one", and one more element must make it two, so text
-    cannot close the bracket itself. A strict parse then refuses what lenient
-    readers let pass: raw line breaks in strings, single quotes, repeated keys.
-    The first and last non-blank characters tell that the value is an object.
-    NULL text gives NULL.
+    A strict parse refuses what lenient readers let pass: raw line breaks in strings, single
+    quotes, repeated keys. It reads one value and ignores what follows. Where the text begins with
+    a brace and its only closing brace ends it, nothing can follow. For any other text, brackets
+    around it turn "one value and nothing after it" into "an array of length one", and one more
+    element must make it two, so text cannot close the bracket itself; the first and last non-blank
+    characters tell that the value is an object. NULL text gives false.
     """
     text = _col(text)
     length = lambda tail: F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(tail))), F.lit(-1))
     bare = F.btrim(text, F.lit(" \t\n\r\f\u000b"))
-    braced = bare.startswith("{") & bare.endswith("}")
-    return braced & (length("]") == 1) & (length(",0]") == 2) & F.try_parse_json(text).isNotNull()
+    alone = bare.startswith("{") & bare.endswith("}") & (length("]") == 1) & (length(",0]") == 2)
+    flat = text.rlike(r"^\{[^}]*+\}\z")
+    return (flat | alone) & F.try_parse_json(text).isNotNull()
 
 
 def payload_struct(text: Column | str) -> Column:

@@ -18,6 +18,7 @@ from orderlane.sources.export_csv import read_export_csv, write_export_csv
     ('{"a": 1}', True), (' {"a": {"b": [1]}}\n', True), ("{}", True),
     ('{"a": "x\ny"}', False), ("{'a': 'x'}", False), ('{"a":1}][{"b":2}', False), ('{"a":1},{"b":2}', False),
     ('{"a":1, "a":2}', False), ('{"a":', False), ("[1]", False),
+    ('{"a": "}"}', True), ('{"a": 1} }', False), ('{"a": 1} x}', False), ("{},0]{}", False), ("{'a': 1, \"b\": 2}", False), ('{"a": 1}\n', True),
 ])
 def test_payload_is_one_strict_object(spark, text, valid):
     row = spark.createDataFrame([(text,)], "t string").select(is_single_json_object("t")).first()
