@@ -8,6 +8,7 @@ from orderlane.operators import events as EV
 from orderlane.operators.ids import surrogate_id_map
 from orderlane.plans.publishing import build_event_log, read_id_maps
 from orderlane.schemas import BASE_PAYLOAD_FIELDS
+from orderlane.sources.messages import CSV_FILE_ROWS, read_event_log, write_event_log
 from orderlane.sources.tables import read_export_tables
 from tests.conftest import data_dir
 
@@ -57,3 +58,11 @@ def test_log_order_is_time_type_order(spark):
     prefix = EV.event_log_prefix(EV.SourceEvents(tables).all_events(), 50).orderBy("seq").collect()
     assert [(r.event_time, r.event_type, r.order_id) for r in prefix] == \
         [(r.event_time, r.event_type, r.order_id) for r in ranked[:50]]
+
+
+def test_csv_log_is_cut_into_files_that_one_task_can_read(spark, scratch_dir):
+    rows = spark.range(CSV_FILE_ROWS * 2 + 1, numPartitions=1).selectExpr(
+        "string(id) AS event_id", "timestamp_ntz'2018-01-01 00:00:00' AS event_time", "'ORDER_CREATED' AS event_type", "'o' AS order_id", "'{}' AS payload_json")
+    write_event_log(rows, scratch_dir, "csv")
+    back = read_event_log(spark, scratch_dir, "csv")
+    assert len(back.inputFiles()) == 3 and back.select("event_id").distinct().count() == CSV_FILE_ROWS * 2 + 1
