@@ -6,6 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from orderlane.operators.events import SourceEvents
+from orderlane.operators.log_growth import SAME_EVENT, lacking_copies
 from orderlane.plans.publishing import extend_event_log
 from orderlane.schemas import EXPORT_SCHEMAS
 
@@ -45,3 +47,17 @@ def test_empty_exports_give_an_empty_log(spark, scratch_dir):
     out = f"{scratch_dir}/log"
     assert extend_event_log(exports(spark, []), out).count() == 0
     assert extend_event_log(exports(spark, [order("a")]), out).count() == 1
+
+
+def test_events_are_compared_with_the_log_without_shuffling_their_payloads(spark):
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")  # as for tables too large to broadcast
+    try:
+        maps = spark.createDataFrame([("order", "a", "ORD-000001")], "map_name string, original_id string, readable_id string")
+        events = SourceEvents(exports(spark, [order("a")]), maps).order_events()
+        stored = events.groupBy(*SAME_EVENT).agg(F.count("*").alias("__had")).repartition("original_order_id")
+        plan = lacking_copies(events, stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(broadcast, before)
+    assert "Exchange" not in plan[plan.index("Window"):plan.index("Generate explode")]
