@@ -30,17 +30,24 @@ STAGES = {
 def delivery_alerts(events: DataFrame) -> DataFrame:
     """The first moment at which an order's hand-off missed its deadline, or its delivery its estimate.
 
-    ``events`` are accepted first copies. After each event the order's state has the last deadline,
+    ``events`` are accepted first copies.
+    """
+    return alerts_of(decode_payload(events, fields=("estimated_delivery_date",), checked=True))
+
+
+def alerts_of(events: DataFrame) -> DataFrame:
+    """The delivery alerts of accepted first copies with decoded payloads.
+
+    After each event the order's state has the last deadline,
     hand-off and delivery time so far and the first estimate; the first event after which a time
     lies past its limit raises the alert, and later changes leave it as it is.
     """
-    decoded = decode_payload(events, fields=("estimated_delivery_date",), checked=True)
     seq = F.col("received_seq")
 
     def at(kind: str) -> Column:
         return F.when(F.col("event_type") == kind, F.struct(seq, F.col("event_time").alias("t")))
 
-    own = decoded.select(
+    own = events.select(
         "order_id", "received_seq", at(SELLER_SHIPPING_DEADLINE_SET).alias("deadline"), at(SHIPPED_TO_CARRIER).alias("handover"),
         at(DELIVERED_TO_CUSTOMER).alias("delivery"),
         F.when(F.col("estimated_delivery_date").isNotNull(), F.struct(seq, F.col("estimated_delivery_date").alias("t"))).alias("estimate"))

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlane.operators.histories import delivery_alerts as alerts_of
+from orderlane.operators.histories import alerts_of
 from orderlane.operators.upserts import states_of, timelines_of, upsert_orders
 from orderlane.operators.validate import accepted_messages
 from orderlane.sources.messages import read_event_messages

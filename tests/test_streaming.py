@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlane.operators import reports as R
-from orderlane.operators.histories import delivery_alerts
+from orderlane.operators.histories import alerts_of, delivery_alerts
 from orderlane.operators.state import order_state, order_timeline
-from orderlane.operators.upserts import states_of
+from orderlane.operators.upserts import states_of, upsert_orders
 from orderlane.operators.validate import accepted_messages, first_copies, rejected_messages
 from orderlane.plans import messages as jobs
 from orderlane.plans import streams
@@ -78,6 +78,20 @@ def test_a_backlog_of_many_files_costs_one_update_of_the_order_table(spark, mess
     assert len(updates) == 1 and _rows(updates[0]) == _rows(order_state(messages))
 
 
+@pytest.mark.parametrize("derive", [states_of, alerts_of])
+def test_order_tables_shuffle_decoded_values_instead_of_payload_texts(spark, messages, scratch_dir, derive):
+    feed, compared = accepted_messages(messages), []
+
+    def watched(events):
+        compared.append(events.select("event_id", "estimated_delivery_date")._jdf.queryExecution().optimizedPlan().toString())
+        return derive(events)
+
+    for _ in range(2):  # the first update makes the table, the second one merges into it
+        upsert_orders(feed, feed.limit(10), watched, f"{scratch_dir}/orders", "orders")
+    assert len(compared) == 2
+    assert all(0 < plan.index("Window [") < plan.index("from_json") for plan in compared)
+
+
 def test_fan_out_consumers_agree(spark):
     rows = {r.consumer: (r.messages_received, r.distinct_events)
             for r in streams.fan_out_events(spark, data_dir("sf0.001")).collect()}
