@@ -51,7 +51,7 @@ def is_single_json_object(text: Column | str) -> Column:
     length = lambda tail: F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(tail))), F.lit(-1))
     bare = F.btrim(text, F.lit(" \t\n\r\f\u000b"))
     alone = bare.startswith("{") & bare.endswith("}") & (length("]") == 1) & (length(",0]") == 2)
-    flat = text.rlike(r"^\{[^}]*+\}\z")
+    flat = text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
     return (flat | alone) & F.try_parse_json(text).isNotNull()
 
 

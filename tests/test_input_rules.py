@@ -25,6 +25,13 @@ def test_payload_is_one_strict_object(spark, text, valid):
     assert bool(row[0]) is valid
 
 
+def test_flat_payloads_are_told_apart_without_a_regular_expression(spark):
+    texts = spark.createDataFrame([('{"a": "é€"}', True), ("{", False), ("}", False), (None, False)], "t string, valid boolean")
+    checked = texts.select("valid", F.coalesce(is_single_json_object("t"), F.lit(False)).alias("ok"))
+    assert "RLIKE" not in checked._jdf.queryExecution().analyzed().toString()
+    assert all(r.ok is r.valid for r in checked.collect())
+
+
 def test_csv_keeps_blank_text(spark, scratch_dir):
     schema = EXPORT_SCHEMAS["sellers"]
     rows = [("s1", "", None, "SP"), ("s2", "01", " a\n\"b\" ", "")]
