@@ -40,7 +40,8 @@ def alerts_of(events: DataFrame) -> DataFrame:
 
     After each event the order's state has the last deadline,
     hand-off and delivery time so far and the first estimate; the first event after which a time
-    lies past its limit raises the alert, and later changes leave it as it is.
+    lies past its limit raises the alert, and later changes leave it as it is. Events that bring none
+    of these times change nothing and are left out of the scan.
     """
     seq = F.col("received_seq")
 
@@ -50,7 +51,8 @@ def alerts_of(events: DataFrame) -> DataFrame:
     own = events.select(
         "order_id", "received_seq", at(SELLER_SHIPPING_DEADLINE_SET).alias("deadline"), at(SHIPPED_TO_CARRIER).alias("handover"),
         at(DELIVERED_TO_CUSTOMER).alias("delivery"),
-        F.when(F.col("estimated_delivery_date").isNotNull(), F.struct(seq, F.col("estimated_delivery_date").alias("t"))).alias("estimate"))
+        F.when(F.col("estimated_delivery_date").isNotNull(), F.struct(seq, F.col("estimated_delivery_date").alias("t"))).alias("estimate")).filter(
+        F.coalesce("deadline", "handover", "delivery", "estimate").isNotNull())
     last = {name: (F.max, name) for name in ("deadline", "handover", "delivery")}
     known = running(own, ["order_id"], ["received_seq"], **{f"past_{k}": v for k, v in last.items()}, past_estimate=(F.min, "estimate"))
     now = {name: F.greatest(name, f"past_{name}")["t"] for name in last} | {"estimate": F.least("estimate", "past_estimate")["t"]}

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from orderlane.operators import histories
 from orderlane.operators import reports as R
 from orderlane.operators.histories import alerts_of, delivery_alerts
+from orderlane.operators.scans import running
 from orderlane.operators.state import order_state, order_timeline
 from orderlane.operators.upserts import states_of, upsert_orders
 from orderlane.operators.validate import accepted_messages, first_copies, rejected_messages
@@ -92,6 +96,18 @@ def test_order_tables_shuffle_decoded_values_instead_of_payload_texts(spark, mes
     assert all(0 < plan.index("Window [") < plan.index("from_json") for plan in compared)
 
 
+def test_alerts_scan_only_events_that_bring_a_time_they_compare(spark, monkeypatch):
+    scanned = []
+    monkeypatch.setattr(histories, "running", lambda df, *args, **totals: scanned.append(df.count()) or running(df, *args, **totals))
+    made_up = [(1, "SELLER_SHIPPING_DEADLINE_SET", 1, None), (2, "REVIEW_CREATED", 2, None), (3, "SHIPPED_TO_CARRIER", 3, None),
+               (4, "DELIVERED_TO_CUSTOMER", 5, None), (5, "PAYMENT_APPROVED", 6, None), (6, "ORDER_CREATED", 7, 4)]
+    events = spark.createDataFrame([("o", seq, kind, dt.datetime(2018, 1, day), due and dt.datetime(2018, 1, due)) for seq, kind, day, due in made_up],
+                                   "order_id string, received_seq bigint, event_type string, event_time timestamp_ntz, estimated_delivery_date timestamp_ntz")
+    assert sorted((r.alert, r.received_seq, r.due_at.day, r.happened_at.day) for r in alerts_of(events).collect()) == [
+        ("late_delivery", 6, 4, 5), ("late_handover", 3, 1, 3)]
+    assert scanned == [4]
+
+
 def test_fan_out_consumers_agree(spark):
     rows = {r.consumer: (r.messages_received, r.distinct_events)
             for r in streams.fan_out_events(spark, data_dir("sf0.001")).collect()}
